@@ -315,3 +315,24 @@ def write_fastq_reads(records: DataFrame, units: DataFrame) -> DataFrame:
         .otherwise(F.array(F.concat(F.lit("@"), "_head"), F.col("seq"), F.lit("+"), F.col("qual"))))
         .alias("_o", "text"))
     return lines.select("sample", (F.col("_first_line") + F.col("_o")).cast("long").alias("line_no"), "text")
+
+
+def run_summary(fastq_rejects: DataFrame, all_records: DataFrame, filtered: DataFrame,
+                adapters: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per FASTQ file: complete and incomplete records, bases, rejection reasons, adapter reads.
+
+    `all_records` are complete records of every file (run sheet or not);
+    `filtered` is `filter_reads` and `adapters` is `trim_adapters` output.
+    """
+    files = lines.select("file").distinct()
+    rec = all_records.groupBy("file").agg(F.count(F.lit(1)).alias("records"),
+                                          F.sum(F.length("seq")).alias("bases"))
+    inc = fastq_rejects.groupBy("file").agg(F.count(F.lit(1)).alias("incomplete"))
+    c = lambda r: F.count(F.when(F.col("reason") == r, 1)).alias(r)
+    reasons = filtered.groupBy("file").agg(c("quality_length"), c("instrument_filter"), c("too_short"),
+                                           c("too_many_n"))
+    ad = adapters.groupBy("file").agg(F.count(F.when(F.col("clipped") > 0, 1)).alias("with_adapter"))
+    out = files.join(rec, "file", "left").join(inc, "file", "left").join(reasons, "file", "left").join(ad, "file", "left")
+    cols = ["records", "incomplete", "bases", "quality_length", "instrument_filter", "too_short", "too_many_n",
+            "with_adapter"]
+    return out.select("file", *[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x) for x in cols])

@@ -99,3 +99,77 @@ def sam_header_lines(contigs: DataFrame, alt_names: DataFrame) -> DataFrame:
             .select(F.col("rid").cast("long").alias("h_no"),
                     F.concat(F.lit("@SQ\tSN:"), F.col("name"), F.lit("\tLN:"), F.col("len").cast("string"),
                              F.when(F.col("is_alt"), F.lit("\tAH:*")).otherwise(F.lit(""))).alias("text")))
+
+
+def check_read_group(rg_line: str) -> None:
+    """A read-group line must start with '@RG' and carry an ID of at most 255 characters."""
+    if not rg_line.startswith("@RG"):
+        raise ValueError("read-group line must start with '@RG'")
+    ids = [f[3:] for f in rg_line.split("\t") if f.startswith("ID:")]
+    if not ids:
+        raise ValueError("read-group line has no ID")
+    if len(ids[0]) > 255:
+        raise ValueError("read-group ID is longer than 255 characters")
+
+
+def sam_shard_lines(sam: DataFrame, contigs: DataFrame, alt_names: DataFrame, n_shards: int,
+                    rg_line: str, program_line: str = "@PG\tID:strandworks\tPN:strandworks") -> DataFrame:
+    """Lines (shard, line_no, text) of n self-contained SAM shards.
+
+    Rows of one qname go to one shard (hash of the name). Each shard starts
+    with the same header: @SQ lines (bounded by the contig count), the
+    read-group line and one @PG line. Line numbers within a shard come from
+    a global rank minus the shard's first rank, so no step is one task.
+    """
+    from ..operators.ordering import global_index
+
+    check_read_group(rg_line)
+    sq = sam_header_lines(contigs, alt_names)
+    h = sq.count() + 2
+    header = (sq.unionByName(sq.sparkSession.createDataFrame(
+        [(10**15, rg_line), (10**15 + 1, program_line)], "h_no long, text string"))
+        .withColumn("_h", F.row_number().over(Window.orderBy("h_no")) - 1))
+    body = sam.select(F.pmod(F.xxhash64("qname"), F.lit(n_shards)).cast("int").alias("shard"),
+                      "qname", "flag", sam_line(sam).alias("text"))
+    nparts = int(sam.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = global_index(body, [F.col("shard"), F.col("qname"), F.col("flag"), F.col("text")], nparts, "_g")
+    first = ranked.groupBy("shard").agg(F.min("_g").alias("_g0"))
+    body_lines = (ranked.join(F.broadcast(first), "shard")
+                  .select("shard", (F.col("_g") - F.col("_g0") + h).alias("line_no"), "text"))
+    head_lines = header.select(F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
+                               F.col("_h").cast("long").alias("line_no"), "text")
+    return head_lines.select("shard", "line_no", "text").unionByName(body_lines)
+
+
+def write_sam_shards(lines: DataFrame, path: str) -> None:
+    """Write one SAM file per shard under `path/shard=<n>/`.
+
+    Each shard's lines are moved to one task and sorted; Spark's commit
+    protocol publishes a task's file only when the task succeeds, so a
+    failed or retried task leaves no partial shard.
+    """
+    n = lines.select("shard").distinct().count()
+    (lines.repartition(max(n, 1), "shard").sortWithinPartitions("shard", "line_no")
+     .select("shard", "text").write.mode("errorifexists").partitionBy("shard").text(path))
+
+
+def merged_sam_lines(sam: DataFrame, contigs: DataFrame, alt_names: DataFrame) -> DataFrame:
+    """One SAM text: @SQ header, then every record ordered by file, qname, flag and text.
+
+    The order is a range shuffle with per-partition numbering; only writing
+    the single output file is serial.
+    """
+    from ..operators.ordering import global_index
+
+    sq = sam_header_lines(contigs, alt_names)
+    h = sq.count()
+    header = sq.select((F.row_number().over(Window.orderBy("h_no")) - 1).cast("long").alias("line_no"), "text")
+    body = sam.select("file", "qname", "flag", sam_line(sam).alias("text"))
+    nparts = int(sam.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = global_index(body, [F.col("file"), F.col("qname"), F.col("flag"), F.col("text")], nparts, "_g")
+    return header.unionByName(ranked.select((F.col("_g") + h).alias("line_no"), "text"))
+
+
+def write_merged_sam(lines: DataFrame, path: str) -> None:
+    """Write the merged SAM as one text file (the only serial step)."""
+    lines.orderBy("line_no").select("text").coalesce(1).write.mode("errorifexists").text(path)
