@@ -183,7 +183,8 @@ def collect_split_hits(records: DataFrame) -> DataFrame:
     r = (distinct_rows(records).filter(F.col("rname").isNotNull() & lacks_flag("flag", SECONDARY))
          .withColumn("_end", F.col("flag").bitwiseAND(192))
          .withColumn("supplementary", has_flag("flag", SUPPLEMENTARY))
-         .withColumn("_id", F.monotonically_increasing_id()))
+         # Rows are distinct, so a hash of the whole row identifies it in both branches.
+         .withColumn("_id", F.md5(F.to_json(F.struct(*ROW_COLS, "tags")))))
     entry = F.concat_ws(",", "rname", F.col("pos").cast("string"),
                         F.when(has_flag("flag", REVERSE), "-").otherwise("+"),
                         F.regexp_replace(F.coalesce("cigar", F.lit("*")), "H", "S"),
