@@ -15,6 +15,7 @@ from ..functions.sam import (DUPLICATE, FIRST, MATE_UNMAPPED, PAIRED, PROPER, RE
                              lacks_flag, leading_clip, mate_of, ref_length, trailing_clip)
 from ..functions.seq import revcomp, rnd, trunc
 from .genome import interval_overlap
+from .ordering import global_index
 
 ROW_COLS = ["qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual",
             "file"]
@@ -102,23 +103,25 @@ def hit_order_hash():
                              F.when(has_flag("flag", REVERSE), "-").otherwise("+")))
 
 
-def mark_primary(records: DataFrame) -> DataFrame:
-    """Label each hit of a read primary or secondary; record sub and sub_n.
+def assign_parents(hits: DataFrame, read_keys: list[str], payload: list[str]) -> DataFrame:
+    """Greedy primary/secondary labelling of each read's hits.
+
+    `hits` has the read keys, `score`, a tie-break `h`, the read interval
+    `qb`, `qe` and payload columns. Hits are taken by score (then `h`); a hit
+    is secondary to the first earlier *kept* primary whose read interval it
+    overlaps by at least half the shorter one, else it is primary. The rule
+    depends on earlier decisions, so it is a fold (`aggregate`) over the
+    read's sorted hits, run in the JVM; a read's hits are few (bounded by the
+    aligner's reporting), so the per-read array is small.
 
-    The greedy rule (a hit is secondary to the first earlier *kept* primary it
-    overlaps by half the shorter interval) depends on earlier decisions, so
-    it is a fold over the read's hits sorted by score: one `aggregate` over
-    a per-read array, evaluated in the JVM. A read's hits are few (bounded by
-    the aligner's reporting), so the array is small.
+    Returns read keys, payload, score, qb, qe, rank, parent, is_primary, sub
+    (best secondary score of a primary) and sub_n (secondaries within 7).
     """
-    hits = (distinct_rows(records).filter(F.col("rname").isNotNull() & F.col("pos").isNotNull()
-                                          & F.col("as_score").isNotNull() & F.col("cigar").isNotNull())
-            .withColumn("mate", mate_of("flag").cast("int")))
-    hits = query_interval(hits).withColumn("h", hit_order_hash())
-    per_read = hits.groupBy("qname", "mate").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("as_score")).alias("neg_as"), "h", "rname", "pos", "flag", "qb", "qe",
-        F.col("as_score").alias("score")))).alias("hs"))
-    init = F.array().cast("array<struct<rank:int,qb:long,qe:long>>")
+    fields = [(-F.col("score")).alias("neg_score"), "h"] + payload + ["qb", "qe", "score"]
+    per_read = hits.groupBy(*read_keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("hs"))
+    elem = per_read.schema["hs"].dataType.elementType
+    out_type = ("array<struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in elem.fields)
+                + ",rank:int,parent:int,is_primary:boolean>>")
 
     def step(acc, x):
         rank = F.size(acc["out"])
@@ -129,25 +132,34 @@ def mark_primary(records: DataFrame) -> DataFrame:
         new_prims = F.when(is_prim, F.concat(acc["prims"], F.array(F.struct(
             rank.cast("int").alias("rank"), x["qb"].cast("long").alias("qb"), x["qe"].cast("long").alias("qe")))
         )).otherwise(acc["prims"])
-        rec = F.struct(x["rname"].alias("rname"), x["pos"].alias("pos"), x["flag"].alias("flag"),
-                       x["score"].alias("score"), rank.cast("int").alias("rank"),
+        rec = F.struct(*[x[f.name].alias(f.name) for f in elem.fields], rank.cast("int").alias("rank"),
                        F.coalesce(parent["rank"], rank).cast("int").alias("parent"), is_prim.alias("is_primary"))
         return F.struct(new_prims.alias("prims"), F.concat(acc["out"], F.array(rec)).alias("out"))
 
-    start = F.struct(init.alias("prims"),
-                     F.array().cast("array<struct<rname:string,pos:bigint,flag:int,score:int,rank:int,"
-                                    "parent:int,is_primary:boolean>>").alias("out"))
-    folded = per_read.select("qname", "mate", F.inline(F.aggregate("hs", start, step)["out"]))
-    w = Window.partitionBy("qname", "mate", "parent")
+    start = F.struct(F.array().cast("array<struct<rank:int,qb:long,qe:long>>").alias("prims"),
+                     F.array().cast(out_type).alias("out"))
+    folded = per_read.select(*read_keys, F.inline(F.aggregate("hs", start, step)["out"])).drop("neg_score")
+    w = Window.partitionBy(*read_keys, "parent")
     sec = ~F.col("is_primary")
-    best = F.max(F.when(sec, F.col("score"))).over(w)
-    return (folded.withColumn("_best_sec", best)
-            .withColumn("_pscore", F.max(F.when(F.col("is_primary"), F.col("score"))).over(w))
-            .withColumn("_n_close", F.sum(F.when(sec & (F.col("score") >= F.col("_pscore") - 7), 1)
-                                          .otherwise(0)).over(w))
-            .select("qname", "mate", "rname", "pos", "flag", "is_primary", "parent",
-                    F.when(F.col("is_primary"), F.col("_best_sec")).cast("int").alias("sub"),
-                    F.when(F.col("is_primary"), F.col("_n_close")).cast("int").alias("sub_n")))
+    pscore = F.max(F.when(F.col("is_primary"), F.col("score"))).over(w)
+    return (folded.withColumn("_best_sec", F.max(F.when(sec, F.col("score"))).over(w))
+            .withColumn("_n_close", F.sum(F.when(sec & (F.col("score") >= pscore - 7), 1).otherwise(0)).over(w))
+            .withColumn("sub", F.when(F.col("is_primary"), F.col("_best_sec")).cast("int"))
+            .withColumn("sub_n", F.when(F.col("is_primary"), F.col("_n_close")).cast("int"))
+            .drop("_best_sec", "_n_close"))
+
+
+def mark_primary(records: DataFrame) -> DataFrame:
+    """Label each placed hit of a read primary or secondary; record sub and sub_n.
+
+    A read is (qname, mate); ties in score break on an md5 of the hit.
+    """
+    hits = (distinct_rows(records).filter(F.col("rname").isNotNull() & F.col("pos").isNotNull()
+                                          & F.col("as_score").isNotNull() & F.col("cigar").isNotNull())
+            .withColumn("mate", mate_of("flag").cast("int")))
+    hits = query_interval(hits).withColumn("h", hit_order_hash()).withColumn("score", F.col("as_score"))
+    out = assign_parents(hits, ["qname", "mate"], ["rname", "pos", "flag"])
+    return out.select("qname", "mate", "rname", "pos", "flag", "is_primary", "parent", "sub", "sub_n")
 
 
 def collect_alt_hits(records: DataFrame) -> DataFrame:
@@ -364,8 +376,8 @@ def sort_alignments(records: DataFrame, contigs: DataFrame, n_partitions: int |
 
     Known contigs sort by rid, unknown ones after them by name, unplaced rows
     last. The sort is a range shuffle; the rank is a per-partition row number
-    plus the sizes of earlier partitions (a small table), so no step puts
-    all rows in one task.
+    plus the sizes of earlier partitions (see `global_index`), so no step
+    puts all rows in one task.
     """
     names = F.broadcast(contigs.select(F.col("name").alias("rname"), F.col("rid").alias("_rid")))
     r = records.join(names, "rname", "left")
@@ -380,13 +392,8 @@ def sort_alignments(records: DataFrame, contigs: DataFrame, n_partitions: int |
         F.when(placed, F.col("seq")).alias("k8"))
     order = [F.col(f"k{i}").asc_nulls_first() for i in range(9)]
     n = n_partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keyed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offs = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offs.select("_pid", "_off")), "_pid")
-            .select((F.col("_off") + F.col("_lr")).cast("long").alias("rank"), "qname", "flag", "rname", "pos"))
+    return (global_index(keyed, order, n, "rank")
+            .select("rank", "qname", "flag", "rname", "pos"))
 
 
 def overlap_regions(records: DataFrame, regions: DataFrame) -> DataFrame:

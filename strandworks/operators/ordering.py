@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 BIN = 4096
 
 
@@ -43,10 +45,13 @@ def global_index(df: DataFrame, order_cols: list, n_partitions: int, out: str =
 
     A range shuffle sorts the rows; each partition numbers its rows, and the
     sizes of earlier partitions (a table with one row per partition) give
-    the offset. Ties must not matter to the caller.
+    the offset. The numbered rows are checkpointed first, so the sizes and
+    the rows come from one and the same partitioning even if a task is
+    recomputed. Ties must not matter to the caller.
     """
     ranged = df.repartitionByRange(n_partitions, *order_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)) - 1)
+    local = cut_lineage(
+        ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)) - 1))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offs = (sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
