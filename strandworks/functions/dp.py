@@ -53,65 +53,84 @@ class Alignment:
     md: str
 
 
-def _run(reads: np.ndarray, lens: np.ndarray, ref: np.ndarray, off: np.ndarray, sc: Scoring, anchored: bool):
-    """DP over a batch. reads: (B, n) codes; ref: (B, W) codes; off[b] = diag - window start."""
+def _score_table(sc: Scoring) -> np.ndarray:
+    """Substitution scores indexed by (read code, genome code); codes 0-3 ACGT, 4 other, 5 outside."""
+    t = np.full((6, 6), -sc.mismatch, dtype=np.int32)
+    for c in range(4):
+        t[c, c] = sc.match
+    t[4, :] = -1
+    t[:, 4] = -1
+    t[:, OUTSIDE] = NEG
+    return t
+
+
+def _run(reads: np.ndarray, lens: np.ndarray, ref: np.ndarray, off: np.ndarray, sc: Scoring,
+         local: np.ndarray):
+    """DP over a batch. reads: (B, n) codes; ref: (B, W) codes; off[b] = diag - window start.
+
+    local[b] says whether row b may start anywhere in the read (else its
+    first base is anchored). The genome band of every row is a strided view
+    of one shifted copy of the window, so a DP row is a few array operations.
+    """
     B, n = reads.shape
     w = sc.band
     T = 2 * w + 1
-    t_idx = np.arange(-w, w + 1)
     o, e = sc.gap_open, sc.gap_extend
+    W = ref.shape[1]
+    # Rs[b, x] = window base at index off[b] - w + x (OUTSIDE beyond the window).
+    x = off[:, None] - w + np.arange(n + T)[None, :]
+    Rs = np.where((x >= 0) & (x < W), np.take_along_axis(ref, np.clip(x, 0, W - 1), axis=1), OUTSIDE)
+    band_view = np.lib.stride_tricks.sliding_window_view(Rs, T, axis=1)  # (B, n+1, T), row i -> band of read base i
+    table = _score_table(sc)
+    local_col = local[:, None]
     H_prev = np.zeros((B, T), dtype=np.int32)  # row -1: any genome start is free
     E_prev = np.full((B, T), NEG, dtype=np.int32)
+    neg_col = np.full((B, 1), NEG, np.int32)
+    ramp = e * np.arange(T, dtype=np.int64)[None, :]
     trace = np.zeros((B, n, T), dtype=np.uint8)
     last_row = np.full((B, T), NEG, dtype=np.int32)
     best = np.full(B, NEG, dtype=np.int64)
     best_pos = np.zeros((B, 2), dtype=np.int64)
-    W = ref.shape[1]
     for i in range(n):
         active = i < lens
-        j = off[:, None] + i + t_idx[None, :]
-        inside = (j >= 0) & (j < W)
-        rc = np.where(inside, np.take_along_axis(ref, np.clip(j, 0, W - 1), axis=1), OUTSIDE)
-        qc = reads[:, i][:, None]
-        s = np.where((qc == rc) & (qc < 4), sc.match, np.where((qc == 4) | (rc == 4), -1, -sc.mismatch))
-        s = np.where(rc == OUTSIDE, NEG, s).astype(np.int32)
+        rc = band_view[:, i, :]
+        inside = rc != OUTSIDE
+        s = table[reads[:, i][:, None], rc]
         diag = H_prev + s
         # Insertion (read base against no genome base): from row i-1, column t+1.
-        Hs = np.concatenate([H_prev[:, 1:], np.full((B, 1), NEG, np.int32)], axis=1)
-        Es = np.concatenate([E_prev[:, 1:], np.full((B, 1), NEG, np.int32)], axis=1)
         if i == 0:
-            Hs = np.zeros_like(Hs)
-        e_open = Hs - o - e
-        e_ext = Es - e
-        E = np.maximum(e_open, e_ext)
-        e_is_open = e_open >= e_ext
+            Hs = np.zeros((B, T), dtype=np.int32)
+            Es = np.full((B, T), NEG, dtype=np.int32)
+        else:
+            Hs = np.concatenate([H_prev[:, 1:], neg_col], axis=1)
+            Es = np.concatenate([E_prev[:, 1:], neg_col], axis=1)
+        e_open = Hs - (o + e)
+        E = np.maximum(e_open, Es - e)
+        e_is_open = e_open >= Es - e
         Hp = np.maximum(diag, E)
-        if not anchored:
-            Hp = np.maximum(Hp, 0)
-        Hp = np.where(inside, Hp, NEG).astype(np.int32)
+        Hp = np.where(local_col, np.maximum(Hp, 0), Hp)
+        Hp = np.where(inside, Hp, NEG)
         # Deletion (genome base against no read base) along the row, by prefix max.
-        G = Hp.astype(np.int64) + e * np.arange(T)[None, :]
-        pm = np.maximum.accumulate(G, axis=1)
-        F = np.full((B, T), NEG, dtype=np.int64)
-        F[:, 1:] = pm[:, :-1] - o - e * np.arange(1, T)[None, :]
+        pm = np.maximum.accumulate(Hp + ramp, axis=1)
+        F = np.empty((B, T), dtype=np.int64)
+        F[:, 0] = NEG
+        F[:, 1:] = pm[:, :-1] - o - ramp[:, 1:]
         F = F.astype(np.int32)
-        Fprev_ext = np.concatenate([np.full((B, 1), NEG, np.int32), F[:, :-1]], axis=1) - e
-        Hleft_open = np.concatenate([np.full((B, 1), NEG, np.int32), Hp[:, :-1]], axis=1) - o - e
-        f_is_open = Hleft_open >= Fprev_ext
-        H = np.maximum(Hp, F)
-        H = np.where(inside, H, NEG).astype(np.int32)
+        f_is_open = np.ones((B, T), dtype=bool)
+        f_is_open[:, 1:] = Hp[:, :-1] - (o + e) >= F[:, :-1] - e
+        H = np.where(inside, np.maximum(Hp, F), NEG).astype(np.int32)
         src = np.where(diag >= np.maximum(F, E), 1, np.where(F >= E, 3, 2)).astype(np.uint8)
-        if not anchored:
-            src = np.where(np.maximum(np.maximum(diag, E), F) <= 0, 0, src).astype(np.uint8)
+        src = np.where(local_col & (np.maximum(np.maximum(diag, E), F) <= 0), 0, src).astype(np.uint8)
         trace[:, i, :] = src | (e_is_open.astype(np.uint8) << 2) | (f_is_open.astype(np.uint8) << 3)
         row_best = H.max(axis=1)
-        row_arg = H.argmax(axis=1)
         upd = active & (row_best > best)
-        best = np.where(upd, row_best, best)
-        best_pos[upd, 0] = i
-        best_pos[upd, 1] = row_arg[upd]
+        if upd.any():
+            best = np.where(upd, row_best, best)
+            best_pos[upd, 0] = i
+            best_pos[upd, 1] = H.argmax(axis=1)[upd]
         is_last = i == (lens - 1)
-        last_row[is_last] = H[is_last]
+        if is_last.any():
+            last_row[is_last] = H[is_last]
         H_prev = np.where(active[:, None], H, H_prev)
         E_prev = np.where(active[:, None], E, E_prev)
     end_best = last_row.max(axis=1)
@@ -184,6 +203,39 @@ def describe(cols):
     return nm, "".join(md)
 
 
+def _ungapped_path(trace_b, i_end, t_end, anchored):
+    """First read base of the path ending at (i_end, t_end) if it never leaves the diagonal, else None."""
+    src = trace_b[:i_end + 1, t_end] & 3
+    not_diag = np.nonzero(src != 1)[0]
+    if len(not_diag) == 0:
+        return 0
+    last = int(not_diag[-1])
+    if not anchored and src[last] == 0:
+        return last + 1
+    return None
+
+
+def _md_ungapped(same, ref_codes):
+    """MD string of an ungapped alignment from its per-base match flags."""
+    parts, run = [], 0
+    for ok, r in zip(same.tolist(), ref_codes.tolist()):
+        if ok:
+            run += 1
+        else:
+            parts.append(f"{run}{_BASE[min(r, 4)]}")
+            run = 0
+    parts.append(str(run))
+    return "".join(parts)
+
+
+def cigar_string_runs(runs, lead, trail):
+    out = [f"{lead}S"] if lead else []
+    out += [f"{n}{op}" for op, n in runs if n]
+    if trail:
+        out.append(f"{trail}S")
+    return "".join(out)
+
+
 def cigar_string(ops, lead, trail):
     out = []
     if lead:
@@ -224,7 +276,11 @@ def align_batch(reads: list[str], refs: list[str], offs: list[int], starts: list
             F[b, :len(refs[b])] = encode(refs[b])
     off = np.array(offs, dtype=np.int64)
     w = sc.band
-    runs = {"A": _run(R, lens, F, off, sc, anchored=True), "L": _run(R, lens, F, off, sc, anchored=False)}
+    # Both start rules in one pass: rows 0..B-1 anchored, B..2B-1 local.
+    local = np.concatenate([np.zeros(B, dtype=bool), np.ones(B, dtype=bool)])
+    tr, bst, pos, eb, ea = _run(np.concatenate([R, R]), np.concatenate([lens, lens]), np.concatenate([F, F]),
+                                np.concatenate([off, off]), sc, local)
+    runs = {"A": (tr[:B], bst[:B], pos[:B], eb[:B], ea[:B]), "L": (tr[B:], bst[B:], pos[B:], eb[B:], ea[B:])}
     out: list[Alignment | None] = []
     for b in range(B):
         nb = int(lens[b])
@@ -239,14 +295,28 @@ def align_batch(reads: list[str], refs: list[str], offs: list[int], starts: list
         if raw <= 0:
             out.append(None)
             continue
-        cols, q0, j0 = _traceback(runs[mode][0], b, i_end, t_end, R[b], F[b], int(off[b]), w)
-        if j0 is None:
-            out.append(None)
-            continue
-        ops = [c[0] for c in cols]
-        nm, md = describe(cols)
-        ref_len = sum(1 for x in ops if x in "MD")
+        local_best = int(runs["L"][1][b])
+        fast = _ungapped_path(runs[mode][0][b], i_end, t_end, mode == "A")
+        if fast is not None:
+            q0 = fast
+            j0 = int(off[b]) + q0 + t_end - w
+            q = R[b, q0:i_end + 1]
+            r = F[b, j0:j0 + (i_end + 1 - q0)]
+            same = (q == r) & (q < 4)
+            nm = int((~same).sum())
+            md = _md_ungapped(same, r)
+            ref_len = i_end + 1 - q0
+            cigar = cigar_string_runs([("M", ref_len)], q0, nb - 1 - i_end)
+        else:
+            cols, q0, j0 = _traceback(runs[mode][0], b, i_end, t_end, R[b], F[b], int(off[b]), w)
+            if j0 is None:
+                out.append(None)
+                continue
+            ops = [c[0] for c in cols]
+            nm, md = describe(cols)
+            ref_len = sum(1 for x in ops if x in "MD")
+            cigar = cigar_string(ops, q0, nb - 1 - i_end)
         # The reported score is the best local score, whichever end rule was taken.
-        out.append(Alignment(score=max(raw, int(runs["L"][1][b])), qb=q0, qe=i_end + 1, rb=starts[b] + j0, re=starts[b] + j0 + ref_len,
-                             cigar=cigar_string(ops, q0, nb - 1 - i_end), nm=nm, md=md))
+        out.append(Alignment(score=max(raw, local_best), qb=q0, qe=i_end + 1, rb=starts[b] + j0,
+                             re=starts[b] + j0 + ref_len, cigar=cigar, nm=nm, md=md))
     return out

@@ -17,25 +17,29 @@ POS_BIN = 8192
 def ambiguous_runs(tiles: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
     """Maximal runs of one and the same non-ACGT character: (rid, start, len, base).
 
-    Runs are found inside each tile with one regular expression; only runs
-    touching a tile edge can continue in the next tile, so only those few
-    rows take part in the cross-tile merge.
+    Inside a tile, the text alternates between ACGT stretches and non-ACGT
+    chunks; both are split out with linear-time patterns, a chunk's start is
+    a prefix sum of the lengths before it, and a chunk is cut into runs of
+    one character. Only runs touching a tile edge can continue in the next
+    tile, so only those few rows take part in the cross-tile merge.
     """
-    pieces = (tiles.select("rid", "tile", "start",
-                           F.posexplode(F.regexp_extract_all("seq", F.lit(r"[ACGT]*([^ACGT])\1*"), 0))
-                           .alias("j", "m"))
-              .withColumn("end_in_tile", F.sum(F.length("m")).over(
-                  Window.partitionBy("rid", "tile").orderBy("j").rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("run", F.regexp_replace("m", "^[ACGT]*", "")))
-    runs = pieces.select(
-        "rid", "tile",
-        (F.col("start") + F.col("end_in_tile") - F.length("run")).alias("start"),
-        F.length("run").alias("len"), F.substring("run", 1, 1).alias("base"),
-        (F.col("start") + F.col("end_in_tile")).alias("end"),
-        ((F.col("end_in_tile") - F.length("run")) == 0).alias("at_left"))
-    tile_len = tiles.select("rid", "tile", F.length("seq").alias("tlen"))
-    runs = (runs.join(tile_len, ["rid", "tile"])
-            .withColumn("at_right", (F.col("end") - F.col("tile") * tile_width) == F.col("tlen")))
+    t = tiles.select("rid", "tile", "start", "seq", F.length("seq").alias("tlen"),
+                     F.split("seq", "[^ACGT]+", -1).alias("_acgt"),
+                     F.regexp_extract_all("seq", F.lit("[^ACGT]+"), 0).alias("_amb"))
+    chunks = (t.select("rid", "tile", "start", "tlen", "_acgt", F.posexplode("_amb").alias("i", "chunk"))
+              .withColumn("_step", F.length(F.col("_acgt").getItem(F.col("i"))) + F.length("chunk")))
+    w = Window.partitionBy("rid", "tile").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    chunks = chunks.withColumn("c0", F.sum("_step").over(w) - F.length("chunk"))
+    # A chunk such as "NNRN" holds several runs of one character each.
+    runs = (chunks.select("rid", "tile", "start", "tlen", "c0",
+                          F.posexplode(F.regexp_extract_all("chunk", F.lit(r"(.)\1*"), 0)).alias("k", "run"))
+            .withColumn("r0", F.col("c0") + F.coalesce(F.sum(F.length("run")).over(
+                Window.partitionBy("rid", "tile", "c0").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0))))
+    runs = runs.select(
+        "rid", "tile", (F.col("start") + F.col("r0")).alias("start"), F.length("run").alias("len"),
+        F.substring("run", 1, 1).alias("base"), (F.col("start") + F.col("r0") + F.length("run")).alias("end"),
+        (F.col("r0") == 0).alias("at_left"), (F.col("r0") + F.length("run") == F.col("tlen")).alias("at_right"))
     inner = runs.filter(~F.col("at_left") & ~F.col("at_right")).select("rid", "start", "len", "base")
     edge = runs.filter(F.col("at_left") | F.col("at_right"))
     w = Window.partitionBy("rid").orderBy("start")

@@ -13,10 +13,14 @@ their loci for the aligner.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.kmers import kmer_codes
 from ..functions.seq import complement, kmer_code, kmer_code_rc
+from ..session import task_slots
 from .ordering import prefix_sum
 
 DEFAULT_K = 19
@@ -26,32 +30,52 @@ def _only_acgt(c) -> F.Column:
     return F.length(F.translate(c, "ACGT", "")) == 0
 
 
+GENOME_KMER_SCHEMA = "kmer long, rid int, pos long, flipped boolean, prev_base string, next_base string"
+READ_KMER_SCHEMA = "file string, rec_no long, q int, kmer long, r_flipped boolean, r_prev string, r_next string"
+
+
+def _genome_kmer_rows(k: int):
+    """mapInPandas body: extended tiles -> one row per ACGT-only k-mer."""
+    cols = ["kmer", "rid", "pos", "flipped", "prev_base", "next_base"]
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for rid, start, o, ext, n in zip(pdf["rid"], pdf["start"], pdf["_o"], pdf["_ext"], pdf["_n"]):
+                pos, fwd, rc = kmer_codes(ext, k)
+                keep = (pos >= o) & (pos < o + n)
+                pos, fwd, rc = pos[keep], fwd[keep], rc[keep]
+                chars = np.frombuffer(ext.encode("ascii", "replace"), dtype="S1").astype(str)
+                prev = np.where(pos > 0, chars[np.maximum(pos - 1, 0)], None)
+                nxt = np.where(pos + k < len(ext), chars[np.minimum(pos + k, len(ext) - 1)], None)
+                out.append(pd.DataFrame({"kmer": np.minimum(fwd, rc), "rid": rid, "pos": start + pos - o,
+                                         "flipped": rc < fwd, "prev_base": prev, "next_base": nxt}))
+            yield pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=cols)
+    return run
+
+
 def genome_kmers(tiles: DataFrame, k: int = DEFAULT_K, with_neighbours: bool = True) -> DataFrame:
     """Every k-mer of the genome made only of A, C, G, T, with canonical code.
 
     Each tile is extended by the last base of the previous tile and the
     first k bases of the next one (an equi-join on (rid, tile +/- 1)), so
-    k-mers crossing tile edges are found once, by the tile of their first base.
+    k-mers crossing tile edges are found once, by the tile of their first
+    base. Tiles are spread over the cluster by hash, and each task codes its
+    tiles' k-mers with NumPy (`kmer_codes`).
     """
     t = tiles.select("rid", "tile", "start", "seq")
     prev = t.select("rid", (F.col("tile") + 1).alias("tile"), F.substring("seq", -1, 1).alias("_prev"))
     nxt = t.select("rid", (F.col("tile") - 1).alias("tile"), F.substring("seq", 1, k).alias("_next"))
+    nparts = task_slots(tiles.sparkSession)
     ext = (t.join(prev, ["rid", "tile"], "left").join(nxt, ["rid", "tile"], "left")
-           .withColumn("_o", F.length(F.coalesce("_prev", F.lit(""))))
-           .withColumn("_ext", F.concat(F.coalesce("_prev", F.lit("")), "seq", F.coalesce("_next", F.lit("")))))
-    pos = ext.select("rid", "start", "_o", "_ext",
-                     F.explode(F.sequence(F.lit(0), F.length("seq") - 1)).alias("p"))
-    at = F.col("_o") + F.col("p")  # 0-based index of the k-mer's first base in _ext
-    km = F.expr(f"substring(_ext, _o + p + 1, {k})")
-    rows = pos.withColumn("_km", km).filter((F.length("_km") == k) & _only_acgt(F.col("_km")))
-    fwd, rc = kmer_code("_km"), kmer_code_rc("_km")
-    cols = [F.least(fwd, rc).alias("kmer"), F.col("rid").cast("int").alias("rid"),
-            (F.col("start") + F.col("p")).cast("long").alias("pos"), (rc < fwd).alias("flipped")]
-    if with_neighbours:
-        cols += [F.when(at > 0, F.expr("substring(_ext, _o + p, 1)")).alias("prev_base"),
-                 F.when(at + k < F.length("_ext"), F.expr(f"substring(_ext, _o + p + {k} + 1, 1)"))
-                 .alias("next_base")]
-    return rows.select(*cols)
+           .select(F.col("rid").cast("int").alias("rid"), F.col("start").cast("long").alias("start"),
+                   F.length(F.coalesce("_prev", F.lit(""))).alias("_o"), F.length("seq").alias("_n"),
+                   F.concat(F.coalesce("_prev", F.lit("")), "seq", F.coalesce("_next", F.lit(""))).alias("_ext"))
+           .repartition(nparts, "rid", "start"))
+    rows = ext.mapInPandas(_genome_kmer_rows(k), GENOME_KMER_SCHEMA)
+    if not with_neighbours:
+        rows = rows.select("kmer", "rid", "pos", "flipped")
+    return rows
 
 
 def build_seed_index(tiles: DataFrame, k: int = DEFAULT_K) -> tuple[DataFrame, DataFrame]:
@@ -86,20 +110,43 @@ def approx_distinct_kmers(tiles: DataFrame, contigs: DataFrame, k: int = DEFAULT
             .agg(F.approx_count_distinct("kmer", rsd).cast("double").alias("estimate")))
 
 
+def _read_kmer_rows(k: int):
+    """mapInPandas body: reads -> one row per ACGT-only k-mer with neighbouring bases."""
+
+    def run(batches):
+        for pdf in batches:
+            parts = {"i": [], "q": [], "f": [], "r": []}
+            seqs = list(pdf["seq"])
+            for idx, seq in enumerate(seqs):
+                q, fwd, rc = kmer_codes(seq, k)
+                parts["i"].append(np.full(len(q), idx, dtype=np.int64))
+                parts["q"].append(q)
+                parts["f"].append(fwd)
+                parts["r"].append(rc)
+            if not seqs:
+                continue
+            i = np.concatenate(parts["i"])
+            q = np.concatenate(parts["q"])
+            fwd = np.concatenate(parts["f"])
+            rc = np.concatenate(parts["r"])
+            lens = pdf["seq"].str.len().to_numpy()[i]
+            prev = [seqs[a][b - 1] if b > 0 else None for a, b in zip(i.tolist(), q.tolist())]
+            nxt = [seqs[a][b + k] if b + k < n else None for a, b, n in zip(i.tolist(), q.tolist(), lens.tolist())]
+            yield pd.DataFrame({"file": pdf["file"].to_numpy()[i], "rec_no": pdf["rec_no"].to_numpy()[i],
+                                "q": q.astype(np.int32), "kmer": np.minimum(fwd, rc), "r_flipped": rc < fwd,
+                                "r_prev": prev, "r_next": nxt})
+    return run
+
+
 def read_kmers(reads: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Every ACGT-only k-mer of each read with its neighbouring read bases.
 
-    `reads` has file, rec_no, seq (normalised: ACGTN only).
+    `reads` has file, rec_no, seq (normalised: ACGTN only). Codes are
+    computed per read with NumPy inside the task that holds the read.
     """
-    r = reads.select("file", "rec_no", "seq", F.length("seq").alias("n"))
-    ex = r.filter(F.col("n") >= k).select("file", "rec_no", "seq", "n",
-                                          F.explode(F.sequence(F.lit(0), F.col("n") - k)).alias("q"))
-    ex = ex.withColumn("_km", F.expr(f"substring(seq, q + 1, {k})")).filter(_only_acgt(F.col("_km")))
-    fwd, rc = kmer_code("_km"), kmer_code_rc("_km")
-    return ex.select("file", "rec_no", F.col("q").cast("int").alias("q"), F.least(fwd, rc).alias("kmer"),
-                     (rc < fwd).alias("r_flipped"),
-                     F.when(F.col("q") > 0, F.expr("substring(seq, q, 1)")).alias("r_prev"),
-                     F.when(F.col("q") + k < F.col("n"), F.expr(f"substring(seq, q + {k} + 1, 1)")).alias("r_next"))
+    r = reads.select("file", "rec_no", "seq").filter(F.length("seq") >= k)
+    r = r.repartition(task_slots(reads.sparkSession), "file", "rec_no")
+    return r.mapInPandas(_read_kmer_rows(k), READ_KMER_SCHEMA)
 
 
 def _same(a, b):

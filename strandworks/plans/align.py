@@ -17,7 +17,7 @@ grouping; no step holds more than one read's hits in one group.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -28,6 +28,7 @@ from ..functions.seq import revcomp, rnd
 from ..operators.alignments import assign_parents
 from ..operators.genome import fetch_windows
 from ..operators.seeds import build_seed_index, exact_matches
+from ..session import cut_lineage, task_slots
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def chain_seeds(reads: DataFrame, seeds: DataFrame, opts: AlignOptions) -> DataF
     return (s.groupBy("file", "rec_no", "rid", "is_rev", "chain")
             .agg(F.max_by("d", "len").alias("diag"), F.sum("len").alias("_sum"), F.first("n").alias("n"),
                  F.min("qb").alias("qb"), F.max("qe").alias("qe"), F.count(F.lit(1)).alias("n_seeds"),
-                 F.max("len").alias("best_len"))
+                 F.max("len").alias("best_len"), F.min("d").alias("dmin"), F.max("d").alias("dmax"))
             .withColumn("weight", F.least(F.col("_sum"), F.col("n")))
             .drop("_sum"))
 
@@ -84,30 +85,39 @@ def filter_chains(chains: DataFrame, opts: AlignOptions) -> DataFrame:
     return chains.withColumn("_top", top).filter(F.col("weight") >= opts.chain_drop * F.col("_top")).drop("_top")
 
 
-def _dp_udf(scoring: Scoring, max_cells: int = 40_000_000):
-    band = 2 * scoring.band + 1
+def _dp_udf(scoring: Scoring, max_cells: int = 60_000_000):
+    """mapInPandas body: align candidates in chunks of similar band and length.
+
+    Each candidate carries its own band half-width (the spread of its
+    chain's diagonals plus a margin), so a chain with one diagonal costs a
+    narrow band and only chains with indels pay for a wide one.
+    """
+    cols = ["cid", "score", "qb_o", "qe_o", "rb", "re", "cigar", "nm", "md"]
 
     def run(batches):
         for pdf in batches:
             if pdf.empty:
-                yield pd.DataFrame(columns=["cid", "score", "qb_o", "qe_o", "rb", "re", "cigar", "nm", "md"])
+                yield pd.DataFrame(columns=cols)
                 continue
-            pdf = pdf.assign(_n=pdf["oread"].str.len()).sort_values("_n")
+            pdf = pdf.assign(_n=pdf["oread"].str.len()).sort_values(["band", "_n"])
+            recs = pdf.to_dict("records")
             rows = []
             start = 0
-            recs = pdf.to_dict("records")
             while start < len(recs):
                 size = 1
-                while start + size < len(recs) and (size + 1) * max(recs[start + size]["_n"], 1) * band * 2 <= max_cells:
+                while (start + size < len(recs) and recs[start + size]["band"] == recs[start]["band"]
+                       and (size + 1) * max(recs[start + size]["_n"], 1) * (2 * recs[start]["band"] + 1) * 2
+                       <= max_cells):
                     size += 1
                 chunk = recs[start:start + size]
+                sc = replace(scoring, band=int(chunk[0]["band"]))
                 res = align_batch([c["oread"] for c in chunk], [c["ref"] or "" for c in chunk],
-                                  [int(c["off"]) for c in chunk], [int(c["ws"]) for c in chunk], scoring)
+                                  [int(c["off"]) for c in chunk], [int(c["ws"]) for c in chunk], sc)
                 for c, a in zip(chunk, res):
                     if a is not None:
                         rows.append((c["cid"], a.score, a.qb, a.qe, a.rb, a.re, a.cigar, a.nm, a.md))
                 start += size
-            yield pd.DataFrame(rows, columns=["cid", "score", "qb_o", "qe_o", "rb", "re", "cigar", "nm", "md"])
+            yield pd.DataFrame(rows, columns=cols)
     return run
 
 
@@ -136,8 +146,13 @@ def extend_chains(reads: DataFrame, chains: DataFrame, tiles: DataFrame, contigs
     r = reads.select("file", "rec_no", "seq")
     cand = (todo.join(r, ["file", "rec_no"]).join(win.select("cid", "ref"), "cid", "left")
             .select("cid", F.when(F.col("is_rev"), revcomp("seq")).otherwise(F.col("seq")).alias("oread"),
-                    "ref", (F.col("diag") - F.col("ws")).alias("off"), "ws"))
-    dp = cand.mapInPandas(_dp_udf(opts.scoring), HIT_SCHEMA)
+                    "ref", (F.col("diag") - F.col("ws")).alias("off"), "ws",
+                    # band half-width: spread of the chain's diagonals plus a margin, in steps of 8
+                    F.least(F.lit(w), (F.ceil((F.greatest(F.col("diag") - F.col("dmin"), F.col("dmax") - F.col("diag"))
+                                               + 16) / 8) * 8)).cast("int").alias("band")))
+    # DP is CPU-bound Python: spread candidates over every core explicitly
+    # (AQE would otherwise coalesce these small-in-bytes partitions).
+    dp = cand.repartition(task_slots(reads.sparkSession), "cid").mapInPandas(_dp_udf(opts.scoring), HIT_SCHEMA)
     hits_dp = (dp.join(todo.select("cid", "file", "rec_no", "rid", "is_rev", "n"), "cid")
                .select("file", "rec_no", "rid", "is_rev", "score",
                        F.when(F.col("is_rev"), F.col("n") - F.col("qe_o")).otherwise(F.col("qb_o")).alias("qb"),
@@ -246,13 +261,19 @@ def align_reads(reads: DataFrame, tiles: DataFrame, contigs: DataFrame, opts: Al
                 index: DataFrame | None = None) -> DataFrame:
     """Align single reads: SAM rows (qname, flag, rname, pos, mapq, cigar, ..., tags) plus keys.
 
-    `reads` has file, rec_no, name, seq, qual, read_group (normalised bases).
+    `reads` has file, rec_no, name, seq, qual, read_group (normalised
+    bases). The reads, the index and the ranked hits are each read by
+    several branches of the plan, so they are checkpointed to the shared
+    checkpoint folder: a lost executor then recomputes from there, and no
+    branch re-runs the DP.
     """
-    index = index if index is not None else seed_index(tiles, opts)
+    reads = cut_lineage(reads.select("file", "rec_no", "name", "seq", "qual", "read_group"))
+    index = cut_lineage(index if index is not None else seed_index(tiles, opts))
     seeds = exact_matches(reads, index, opts.k)
     chains = filter_chains(chain_seeds(reads, seeds, opts), opts)
     hits = dedup_hits(extend_chains(reads, chains, tiles, contigs, opts))
-    return to_sam_rows(reads, rank_hits(hits, opts), contigs, opts)
+    ranked = cut_lineage(rank_hits(hits, opts))
+    return to_sam_rows(reads, ranked, contigs, opts)
 
 
 SAM_COLUMNS = ["qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual", "tags",

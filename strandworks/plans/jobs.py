@@ -19,7 +19,7 @@ from ..operators import pairing as P
 from ..operators import reads as R
 from ..operators import seeds as S
 from ..operators import typing as T
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sources import ingest as ING
 from ..sources import sam as SAM
 from .inputs import Inputs
@@ -303,3 +303,20 @@ def repeat_fraction(spark, data_dir):
 def locate_exact_reads(spark, data_dir):
     inp = Inputs(spark, data_dir)
     return S.locate_exact_reads(inp.reads, inp.genome.tiles, _index(inp))
+
+
+# Alignment -----------------------------------------------------------------
+
+def _kept_reads(inp: Inputs) -> DataFrame:
+    """Normalised reads that pass the instrument and quality-length checks."""
+    keep = R.filter_reads(inp.reads).filter("keep").select("file", "rec_no")
+    return inp.reads.join(keep, ["file", "rec_no"])
+
+
+def align_single_reads(spark, data_dir):
+    """Align every read of the run sheet as a single read with the local aligner (SAM rows)."""
+    from .align import align_reads
+    inp = Inputs(spark, data_dir)
+    g = inp.genome
+    tiles = cut_lineage(g.tiles)
+    return align_reads(_kept_reads(inp), tiles, g.contigs)

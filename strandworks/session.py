@@ -78,3 +78,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path under the checkpoint folder for an intermediate table."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+
+
+def task_slots(spark: SparkSession, per_core: int = 2) -> int:
+    """Partitions for CPU-heavy Python stages: a few per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism * per_core)
