@@ -320,3 +320,23 @@ def align_single_reads(spark, data_dir):
     g = inp.genome
     tiles = cut_lineage(g.tiles)
     return align_reads(_kept_reads(inp), tiles, g.contigs)
+
+
+# Streams ---------------------------------------------------------------------
+
+def read_qc_stream(spark, data_dir):
+    """Per-file read counts kept by a stream over the FASTQ lines of the folder."""
+    from ..streaming.monitors import read_qc_stream as run
+    return run(spark, data_dir, Inputs(spark, data_dir).run_sheet, scratch_path(spark, "read-qc-stream"))
+
+
+def mapping_summary_stream(spark, data_dir):
+    """Per-read-group alignment counts kept by a stream over the SAM records of the folder."""
+    from ..streaming.monitors import mapping_summary_stream as run
+    return run(spark, data_dir, scratch_path(spark, "mapping-summary-stream"))
+
+
+def insert_size_stream(spark, data_dir):
+    """Insert-size statistics kept by a stream over the SAM records of the folder."""
+    from ..streaming.monitors import insert_size_stream as run
+    return run(spark, data_dir, scratch_path(spark, "insert-size-stream"))
