@@ -257,13 +257,13 @@ def to_sam_rows(reads: DataFrame, ranked: DataFrame, contigs: DataFrame, opts: A
     return sam_mapped.unionByName(unmapped)
 
 
-def align_reads(reads: DataFrame, tiles: DataFrame, contigs: DataFrame, opts: AlignOptions = AlignOptions(),
-                index: DataFrame | None = None) -> DataFrame:
-    """Align single reads: SAM rows (qname, flag, rname, pos, mapq, cigar, ..., tags) plus keys.
+def align_hits(reads: DataFrame, tiles: DataFrame, opts: AlignOptions = AlignOptions(),
+               index: DataFrame | None = None, contigs: DataFrame | None = None):
+    """(reads, ranked hits) of single-read alignment; both checkpointed.
 
     `reads` has file, rec_no, name, seq, qual, read_group (normalised
     bases). The reads, the index and the ranked hits are each read by
-    several branches of the plan, so they are checkpointed to the shared
+    several branches of a plan, so they are checkpointed to the shared
     checkpoint folder: a lost executor then recomputes from there, and no
     branch re-runs the DP.
     """
@@ -272,7 +272,13 @@ def align_reads(reads: DataFrame, tiles: DataFrame, contigs: DataFrame, opts: Al
     seeds = exact_matches(reads, index, opts.k)
     chains = filter_chains(chain_seeds(reads, seeds, opts), opts)
     hits = dedup_hits(extend_chains(reads, chains, tiles, contigs, opts))
-    ranked = cut_lineage(rank_hits(hits, opts))
+    return reads, cut_lineage(rank_hits(hits, opts))
+
+
+def align_reads(reads: DataFrame, tiles: DataFrame, contigs: DataFrame, opts: AlignOptions = AlignOptions(),
+                index: DataFrame | None = None) -> DataFrame:
+    """Align single reads: SAM rows (qname, flag, rname, pos, mapq, cigar, ..., tags) plus keys."""
+    reads, ranked = align_hits(reads, tiles, opts, index, contigs)
     return to_sam_rows(reads, ranked, contigs, opts)
 
 

@@ -340,3 +340,14 @@ def insert_size_stream(spark, data_dir):
     """Insert-size statistics kept by a stream over the SAM records of the folder."""
     from ..streaming.monitors import insert_size_stream as run
     return run(spark, data_dir, scratch_path(spark, "insert-size-stream"))
+
+
+def align_paired_reads(spark, data_dir):
+    """Align mate pairs (paired files and interleaved files) with insert-size-aware pairing (SAM rows)."""
+    from .pairs import align_pairs, paired_units
+    inp = Inputs(spark, data_dir)
+    units = paired_units(R.pair_mate_files(inp.reads, inp.run_sheet)[0],
+                         R.classify_interleaved(inp.reads, inp.run_sheet), inp.run_sheet)
+    units = cut_lineage(units)
+    reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
+    return align_pairs(reads, units, cut_lineage(inp.genome.tiles), inp.genome.contigs)
