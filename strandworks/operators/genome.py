@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def ambiguous_runs(tiles: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
                      F.split("seq", "[^ACGT]+", -1).alias("_acgt"),
                      F.regexp_extract_all("seq", F.lit("[^ACGT]+"), 0).alias("_amb"))
     chunks = (t.select("rid", "tile", "start", "tlen", "_acgt", F.posexplode("_amb").alias("i", "chunk"))
-              .withColumn("_step", F.length(F.col("_acgt").getItem(F.col("i"))) + F.length("chunk")))
+              .withColumn("_step", F.length(F.col("_acgt")[F.col("i")]) + F.length("chunk")))
     w = Window.partitionBy("rid", "tile").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     chunks = chunks.withColumn("c0", F.sum("_step").over(w) - F.length("chunk"))
     # A chunk such as "NNRN" holds several runs of one character each.
@@ -178,5 +176,3 @@ def interval_overlap(left: DataFrame, right: DataFrame, key: str, ls: str, le: s
     home = F.floor(F.greatest(F.col(ls), F.col(rs)) / bin_width) == F.col("_bin")
     return j.filter(home & (ov > 0)).withColumn("overlap", ov).drop("_bin")
 
-
-_name_re = re.compile(r"^[A-Za-z0-9_.*:-]+$")
