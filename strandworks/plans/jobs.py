@@ -351,3 +351,71 @@ def align_paired_reads(spark, data_dir):
     units = cut_lineage(units)
     reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
     return align_pairs(reads, units, cut_lineage(inp.genome.tiles), inp.genome.contigs)
+
+
+# Aligner steps -----------------------------------------------------------------
+
+def _aligner_inputs(spark, data_dir):
+    from .align import AlignOptions, seed_index
+    inp = Inputs(spark, data_dir)
+    opts = AlignOptions()
+    tiles = cut_lineage(inp.genome.tiles)
+    reads = cut_lineage(_kept_reads(inp).select("file", "rec_no", "name", "seq", "qual", "read_group"))
+    index = cut_lineage(seed_index(tiles, opts))
+    return inp, opts, tiles, reads, index
+
+
+def chain_seeds(spark, data_dir):
+    """Chains of collinear seeds per read, with weights (read coverage)."""
+    from .align import chain_seeds as chain
+    _, opts, _, reads, index = _aligner_inputs(spark, data_dir)
+    return chain(reads, S.exact_matches(reads, index, opts.k), opts)
+
+
+def filter_chains(spark, data_dir):
+    """Chains that are not overshadowed by a much heavier chain of the same read."""
+    from .align import chain_seeds as chain, filter_chains as keep
+    _, opts, _, reads, index = _aligner_inputs(spark, data_dir)
+    return keep(chain(reads, S.exact_matches(reads, index, opts.k), opts), opts)
+
+
+def extend_chains(spark, data_dir):
+    """Local hits from banded affine-gap extension of each kept chain."""
+    from .align import chain_seeds as chain, extend_chains as extend, filter_chains as keep
+    inp, opts, tiles, reads, index = _aligner_inputs(spark, data_dir)
+    chains = keep(chain(reads, S.exact_matches(reads, index, opts.k), opts), opts)
+    return extend(reads, chains, tiles, inp.genome.contigs, opts)
+
+
+def dedup_hits(spark, data_dir):
+    """Local hits with repeated placements of a read removed."""
+    from .align import dedup_hits as dedup
+    return dedup(extend_chains(spark, data_dir))
+
+
+def select_reportable(spark, data_dir):
+    """Reported rows of the aligner: main and supplementary hits at or above the minimum score,
+    and one unmapped row for each read without such a hit."""
+    return align_single_reads(spark, data_dir).filter(F.col("role") != "secondary")
+
+
+def describe_edits(spark, data_dir):
+    """CIGAR, edit distance and mismatch string of every reported hit."""
+    rows = align_single_reads(spark, data_dir).filter(F.col("role").isin("main", "supplementary"))
+    return rows.select("file", "rec_no", "qname", "rname", "pos", "cigar",
+                       F.regexp_extract("tags", r"NM:i:(\d+)", 1).cast("int").alias("nm"),
+                       F.regexp_extract("tags", r"MD:Z:([^\t]*)", 1).alias("md"))
+
+
+def pair_hits(spark, data_dir):
+    """Best insert-consistent pair of hits per read pair and whether it is a proper pair."""
+    from .align import AlignOptions, align_hits
+    from .pairs import _hits_with_units, _insert_stats, pair_hits as best_pairs, paired_units
+    inp = Inputs(spark, data_dir)
+    opts = AlignOptions()
+    units = cut_lineage(paired_units(R.pair_mate_files(inp.reads, inp.run_sheet)[0],
+                                     R.classify_interleaved(inp.reads, inp.run_sheet), inp.run_sheet))
+    reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
+    reads, ranked = align_hits(reads, cut_lineage(inp.genome.tiles), opts, contigs=inp.genome.contigs)
+    h = cut_lineage(_hits_with_units(ranked, units, reads, opts))
+    return best_pairs(h, _insert_stats(h), opts)
