@@ -111,28 +111,29 @@ def approx_distinct_kmers(tiles: DataFrame, contigs: DataFrame, k: int = DEFAULT
 
 
 def _read_kmer_rows(k: int):
-    """mapInPandas body: reads -> one row per ACGT-only k-mer with neighbouring bases."""
+    """mapInPandas body: reads -> one row per ACGT-only k-mer with neighbouring bases.
+
+    The reads of a batch are coded together: their texts are joined with a
+    separator that is never a base, so no valid k-mer spans two reads.
+    """
 
     def run(batches):
         for pdf in batches:
-            parts = {"i": [], "q": [], "f": [], "r": []}
-            seqs = list(pdf["seq"])
-            for idx, seq in enumerate(seqs):
-                q, fwd, rc = kmer_codes(seq, k)
-                parts["i"].append(np.full(len(q), idx, dtype=np.int64))
-                parts["q"].append(q)
-                parts["f"].append(fwd)
-                parts["r"].append(rc)
-            if not seqs:
+            if pdf.empty:
                 continue
-            i = np.concatenate(parts["i"])
-            q = np.concatenate(parts["q"])
-            fwd = np.concatenate(parts["f"])
-            rc = np.concatenate(parts["r"])
-            lens = pdf["seq"].str.len().to_numpy()[i]
-            prev = [seqs[a][b - 1] if b > 0 else None for a, b in zip(i.tolist(), q.tolist())]
-            nxt = [seqs[a][b + k] if b + k < n else None for a, b, n in zip(i.tolist(), q.tolist(), lens.tolist())]
-            yield pd.DataFrame({"file": pdf["file"].to_numpy()[i], "rec_no": pdf["rec_no"].to_numpy()[i],
+            seqs = pdf["seq"].tolist()
+            lens = np.array([len(x) for x in seqs], dtype=np.int64)
+            starts = np.concatenate([[0], np.cumsum(lens + 1)[:-1]])
+            text = "\0".join(seqs)
+            pos, fwd, rc = kmer_codes(text, k)
+            idx = np.searchsorted(starts, pos, side="right") - 1
+            q = pos - starts[idx]
+            raw = np.frombuffer(text.encode("ascii", "replace"), dtype="S1")
+            has_prev = q > 0
+            has_next = q + k < lens[idx]
+            prev = np.where(has_prev, raw[np.maximum(pos - 1, 0)].astype(str), None)
+            nxt = np.where(has_next, raw[np.minimum(pos + k, len(raw) - 1)].astype(str), None)
+            yield pd.DataFrame({"file": pdf["file"].to_numpy()[idx], "rec_no": pdf["rec_no"].to_numpy()[idx],
                                 "q": q.astype(np.int32), "kmer": np.minimum(fwd, rc), "r_flipped": rc < fwd,
                                 "r_prev": prev, "r_next": nxt})
     return run

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables that describe the reference genome; they stay the same size as the
@@ -71,7 +72,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor then recomputes from the checkpoint, not from the raw text.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a checkpoint re-runs the plan unless it is cached.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
