@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.sam import REVERSE, SECONDARY, SUPPLEMENTARY, has_flag, lacks_flag, mate_of
+from ..functions.sam import REVERSE, has_flag, mate_of
 from .alignments import alignment_metrics, is_primary_row
 
 HLA_ALLELE = r"^(HLA-[^*]+)\*[0-9]"

@@ -83,7 +83,6 @@ def compose_genome(genome: Genome, files=("primary.fa", "hla.fa", "decoy.fa"),
     keep = keep.withColumn("_chk", F.when(F.col("_n_files") > 1, F.raise_error(
         F.concat(F.lit("contig name in two genome files: "), F.col("name")))))
     # Bounded by the number of contigs; a single ordered window is fine.
-    ordered = Window.orderBy(order, "rid")
     return (keep.select("rid", "name", "file", "len", "_chk", order.alias("_o"))
             .withColumn("new_rid", (F.row_number().over(Window.orderBy("_o", "rid")) - 1).cast("int"))
             .withColumn("offset", F.coalesce(F.sum("len").over(

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import LongType
 
 from ..functions.sam import FIRST, REVERSE, SECOND, UNMAPPED, cigar_sum, has_flag, lacks_flag, ref_length
 from ..functions.seq import rnd, trunc

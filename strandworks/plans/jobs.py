@@ -7,7 +7,6 @@ notebook calls; every one reads the whole tables of the folder.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -419,3 +418,23 @@ def pair_hits(spark, data_dir):
     reads, ranked = align_hits(reads, cut_lineage(inp.genome.tiles), opts, contigs=inp.genome.contigs)
     h = cut_lineage(_hits_with_units(ranked, units, reads, opts))
     return best_pairs(h, _insert_stats(h), opts)
+
+
+# Allele typing ---------------------------------------------------------------
+
+def align_contigs_to_exons(spark, data_dir):
+    """All hits of the allele exons on the assembled sample contigs."""
+    from .align import AlignOptions, align_hits
+    inp = Inputs(spark, data_dir)
+    return T.align_contigs_to_exons(inp.exons, inp.table("sample_contigs"), align_hits, AlignOptions())
+
+
+def select_typing_contigs(spark, data_dir):
+    """Sample contigs whose unambiguous genome hit covers a gene exon."""
+    from .align import align_reads
+    inp = Inputs(spark, data_dir)
+    contigs = inp.table("sample_contigs").select(
+        F.col("sample").alias("file"), F.col("contig_id").alias("rec_no"), "name", F.upper("seq").alias("seq"),
+        F.lit(None).cast("string").alias("qual"), F.lit(None).cast("string").alias("read_group"))
+    rows = align_reads(contigs, cut_lineage(inp.genome.tiles), inp.genome.contigs)
+    return T.select_typing_contigs(rows, inp.regions)
