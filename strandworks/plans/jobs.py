@@ -438,3 +438,38 @@ def select_typing_contigs(spark, data_dir):
         F.lit(None).cast("string").alias("qual"), F.lit(None).cast("string").alias("read_group"))
     rows = align_reads(contigs, cut_lineage(inp.genome.tiles), inp.genome.contigs)
     return T.select_typing_contigs(rows, inp.regions)
+
+
+def perfect_alleles(spark, data_dir):
+    """Alleles whose primary exons are wholly matched without errors on a sample's contigs."""
+    hits = cut_lineage(align_contigs_to_exons(spark, data_dir))
+    return T.perfect_alleles(hits, T.primary_exons(Inputs(spark, data_dir).exons))
+
+
+# Aligner presets ---------------------------------------------------------------
+
+def _long_reads(inp: Inputs) -> DataFrame:
+    long_files = inp.run_sheet.filter(F.col("platform") == "LONGREAD").select("file")
+    return _kept_reads(inp).join(F.broadcast(long_files), "file", "left_semi")
+
+
+def align_long_reads_preset(spark, data_dir):
+    """Long noisy reads with the local aligner under the long-read preset.
+
+    Shorter seeds (k 17), mismatch 1, gap cost 1 + g and no clipping
+    penalty, as for single-molecule reads.
+    """
+    from ..functions.dp import Scoring
+    from .align import AlignOptions, align_reads
+    inp = Inputs(spark, data_dir)
+    opts = AlignOptions(k=17, scoring=Scoring(match=1, mismatch=1, gap_open=1, gap_extend=1, clip=0, band=100))
+    return align_reads(_long_reads(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs, opts)
+
+
+def align_long_single(spark, data_dir):
+    """Long reads with the long-read scoring: match 1, mismatch 3, gap cost 5 + 2g; both strands searched."""
+    from ..functions.dp import Scoring
+    from .align import AlignOptions, align_reads
+    inp = Inputs(spark, data_dir)
+    opts = AlignOptions(scoring=Scoring(match=1, mismatch=3, gap_open=5, gap_extend=2, clip=5, band=100))
+    return align_reads(_long_reads(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs, opts)
