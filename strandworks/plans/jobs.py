@@ -473,3 +473,31 @@ def align_long_single(spark, data_dir):
     inp = Inputs(spark, data_dir)
     opts = AlignOptions(scoring=Scoring(match=1, mismatch=3, gap_open=5, gap_extend=2, clip=5, band=100))
     return align_reads(_long_reads(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs, opts)
+
+
+# Short reads, end to end -----------------------------------------------------------
+
+def _short_reads(inp: Inputs) -> DataFrame:
+    short_files = inp.run_sheet.filter(F.col("platform") != "LONGREAD").select("file")
+    return _kept_reads(inp).join(F.broadcast(short_files), "file", "left_semi")
+
+
+def bounded_search(spark, data_dir):
+    """All whole-read placements of short reads within the edit budget of their length."""
+    from .short import bounded_hits
+    inp = Inputs(spark, data_dir)
+    return bounded_hits(_short_reads(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs)[1]
+
+
+def best_edit_hit(spark, data_dir):
+    """Best whole-read placement per short read with counts of tied (x0) and worse (x1) loci."""
+    from .short import best_edit_hit as best, bounded_hits
+    inp = Inputs(spark, data_dir)
+    return best(bounded_hits(_short_reads(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs)[1])
+
+
+def align_short_single(spark, data_dir):
+    """Short single reads aligned end to end with backtrack-style MAPQ and tags (SAM rows)."""
+    from .short import align_short
+    inp = Inputs(spark, data_dir)
+    return align_short(_short_reads(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs)
