@@ -537,3 +537,11 @@ def remap_and_finish(spark, data_dir):
               .drop("dup_flag", "mate"))
     ranked = A.sort_alignments(marked, inp.genome.contigs)
     return ranked
+
+
+def align_reads_stream(spark, data_dir):
+    """SAM rows of FASTQ files aligned as they arrive in the folder (a stream of files)."""
+    from ..streaming.monitors import align_reads_stream as run
+    inp = Inputs(spark, data_dir)
+    return run(spark, data_dir, inp.run_sheet, cut_lineage(inp.genome.tiles), inp.genome.contigs,
+               scratch_path(spark, "align-stream"))

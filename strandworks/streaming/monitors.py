@@ -16,6 +16,8 @@ the checkpoint therefore neither loses nor double counts input.
   aggregation per read group (complete mode: one row per read group).
 - `insert_size_stream`: de-duplicated SAM rows that can form pairs are kept
   in a row store; the insert-size statistics are recomputed from it.
+- `align_reads_stream`: FASTQ files arriving in a folder are aligned batch
+  by batch; the union of the batch outputs equals a batch run over all files.
 """
 
 from __future__ import annotations
@@ -137,3 +139,31 @@ def insert_size_stream(spark: SparkSession, sam_folder: str, work_dir: str,
     _run(q)
     rows = _latest(spark, rows_dir, ["_row"]).drop("_row")
     return P.insert_size_stats(load_sam_records(rows))
+
+
+def align_reads_stream(spark: SparkSession, lines_folder: str, run_sheet: DataFrame, tiles: DataFrame,
+                       contigs: DataFrame, work_dir: str, pattern: str = "fastq_lines*.parquet") -> DataFrame:
+    """Align FASTQ files as they arrive: each micro-batch's complete files are aligned and their
+    SAM rows written under the batch's folder; the union of the folders is the result.
+
+    Files arrive whole, so a micro-batch holds complete records. A replayed
+    batch overwrites its own folder, so restarts neither lose nor repeat rows.
+    """
+    from ..plans.align import align_reads
+    from ..sources.fastq import load_fastq
+
+    out_dir = os.path.join(work_dir, "sam")
+
+    def align_batch(df: DataFrame, batch_id: int) -> None:
+        records = with_run_sheet(load_fastq(df).records, run_sheet)
+        reads = R.normalize_reads(records)
+        keep = R.filter_reads(reads).filter("keep").select("file", "rec_no")
+        rows = align_reads(reads.join(keep, ["file", "rec_no"]), tiles, contigs)
+        rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+
+    q = (file_stream(spark, lines_folder, pattern, FASTQ_LINE_SCHEMA)
+         .writeStream.foreachBatch(align_batch)
+         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+         .trigger(availableNow=True).start())
+    _run(q)
+    return spark.read.option("basePath", out_dir).parquet(os.path.join(out_dir, "batch=*")).drop("batch")
