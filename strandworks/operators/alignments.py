@@ -311,11 +311,15 @@ def _duplicate_marks(records: DataFrame) -> DataFrame:
     ends = mapped.groupBy("qname").agg(
         F.min(F.when(F.col("mate") == 1, F.col("end"))).alias("e1"),
         F.min(F.when(F.col("mate") == 2, F.col("end"))).alias("e2"),
-        F.min_by("read_group", "mate").alias("pair_lib"))
+        # The pair's library: that of its first mate's row with the smallest end (deterministic
+        # even when a mate has several primary rows; a missing tag counts as its own library).
+        F.min(F.concat_ws("|", F.col("mate").cast("string"), "end",
+                          F.coalesce("read_group", F.lit("\u0000")))).alias("_lib_key"))
+    ends = ends.withColumn("pair_lib", F.split("_lib_key", r"\|").getItem(2)).drop("_lib_key")
     sig = (mapped.join(ends, "qname")
            .withColumn("both", F.col("e1").isNotNull() & F.col("e2").isNotNull() & (F.col("mate") > 0))
            .withColumn("sig", F.when(F.col("both"), F.concat_ws(
-               "|", F.lit("P"), F.coalesce("pair_lib", F.lit("\u0000")), F.least("e1", "e2"), F.greatest("e1", "e2")))
+               "|", F.lit("P"), "pair_lib", F.least("e1", "e2"), F.greatest("e1", "e2")))
                .otherwise(F.concat_ws("|", F.lit("S"), F.coalesce("read_group", F.lit("\u0000")), "end"))))
     # min per signature aggregates map-side, so a hot locus costs one row per task.
     keep = sig.groupBy("sig").agg(F.min("qname").alias("keeper"))

@@ -249,11 +249,11 @@ e AS (SELECT *, CASE WHEN mapped THEN rname || ':' ||
                (CASE WHEN flag & 16 <> 0 THEN pos + @RL@ - 1 + @TC@ ELSE pos - @LC@ END)::VARCHAR || ':' ||
                CASE WHEN flag & 16 <> 0 THEN '-' ELSE '+' END END AS fe FROM r),
 ends AS (SELECT qname, min(fe) FILTER (WHERE mate = 1) AS e1, min(fe) FILTER (WHERE mate = 2) AS e2,
-                arg_min(rg, mate) AS pair_lib
+                split_part(min(mate::VARCHAR || '|' || fe || '|' || coalesce(rg, chr(0))), '|', 3) AS pair_lib
          FROM e WHERE mapped GROUP BY qname),
 sig AS (SELECT e.qname, e.mate,
           CASE WHEN ends.e1 IS NOT NULL AND ends.e2 IS NOT NULL AND e.mate > 0
-               THEN 'P|' || coalesce(ends.pair_lib, chr(0)) || '|' || least(ends.e1, ends.e2) || '|' || greatest(ends.e1, ends.e2)
+               THEN 'P|' || ends.pair_lib || '|' || least(ends.e1, ends.e2) || '|' || greatest(ends.e1, ends.e2)
                ELSE 'S|' || coalesce(e.rg, chr(0)) || '|' || e.fe END AS sg
         FROM e JOIN ends USING (qname) WHERE e.mapped),
 keep AS (SELECT sg, min(qname) AS keeper FROM sig GROUP BY sg),
