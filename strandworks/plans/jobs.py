@@ -545,3 +545,18 @@ def align_reads_stream(spark, data_dir):
     inp = Inputs(spark, data_dir)
     return run(spark, data_dir, inp.run_sheet, cut_lineage(inp.genome.tiles), inp.genome.contigs,
                scratch_path(spark, "align-stream"))
+
+
+def rescue_mates(spark, data_dir):
+    """Hits of mates found only by searching the insert-size window next to their partner's hit."""
+    from .align import AlignOptions, align_hits
+    from .pairs import _hits_with_units, _insert_stats, paired_units, rescue_mates as rescue
+    inp = Inputs(spark, data_dir)
+    opts = AlignOptions()
+    units = cut_lineage(paired_units(R.pair_mate_files(inp.reads, inp.run_sheet)[0],
+                                     R.classify_interleaved(inp.reads, inp.run_sheet), inp.run_sheet))
+    reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
+    tiles = cut_lineage(inp.genome.tiles)
+    reads, ranked = align_hits(reads, tiles, opts, contigs=inp.genome.contigs)
+    h = cut_lineage(_hits_with_units(ranked, units, reads, opts))
+    return rescue(h, reads, units, _insert_stats(h), tiles, inp.genome.contigs, opts)
