@@ -255,12 +255,80 @@ def cigar_string(ops, lead, trail):
     return "".join(out)
 
 
+def _ungapped(R, lens, F, off, sc: Scoring):
+    """Best ungapped alignment on every diagonal of the band, under the four end rules.
+
+    Returns (value, raw, local, q0, qe, t) arrays. No alignment holding a
+    gap can have a value above n * match - (gap_open + gap_extend), so where
+    the ungapped value exceeds that bound it is the optimum and the DP can
+    be skipped.
+    """
+    B, n = R.shape
+    w = sc.band
+    T = 2 * w + 1
+    W = F.shape[1]
+    x = off[:, None] - w + np.arange(n + T)[None, :]
+    Rs = np.where((x >= 0) & (x < W), np.take_along_axis(F, np.clip(x, 0, W - 1), axis=1), OUTSIDE)
+    band = np.lib.stride_tricks.sliding_window_view(Rs, T, axis=1)[:, :n, :]
+    S = _score_table(sc)[R[:, :, None], band].astype(np.int64)
+    valid = np.arange(n)[None, :] < lens[:, None]
+    S = np.where(valid[:, :, None], S, 0)
+    P = np.concatenate([np.zeros((B, 1, T), dtype=np.int64), np.cumsum(S, axis=1)], axis=1)  # (B, n+1, T)
+    e_idx = np.arange(n + 1)[None, :, None]
+    L = lens[:, None, None]
+    neg = np.int64(NEG) * 1000
+    full = np.take_along_axis(P, np.broadcast_to(L, (B, 1, T)), axis=1)[:, 0, :]
+    inner = (e_idx >= 1) & (e_idx < L)  # proper prefixes / suffix starts
+    pre = np.where(inner, P, neg)
+    v01 = pre.max(axis=1) - sc.clip
+    v10 = full - np.where(inner, P, -neg).min(axis=1) - sc.clip
+    # Best interior segment: P[e] - min_{1 <= b < e} P[b].
+    run_min = np.minimum.accumulate(np.where(inner, P, -neg), axis=1)
+    prev_min = np.concatenate([np.full((B, 1, T), -neg), run_min[:, :-1, :]], axis=1)
+    seg = np.where(inner & (prev_min < -neg // 2), P - prev_min, neg)
+    v11 = seg.max(axis=1) - 2 * sc.clip
+    # Local best (any start and end) for the reported score.
+    all_min = np.minimum.accumulate(np.where(e_idx <= L, P, -neg), axis=1)
+    loc = np.where(e_idx <= L, P - all_min, neg).max(axis=1)
+    vals = np.stack([full, v01, v10, v11], axis=2)  # (B, T, 4)
+    flat = vals.reshape(B, -1)
+    # Ties: larger value, then the smaller rule index, then the smaller column.
+    key = flat * 8 - np.tile(np.arange(4), T)[None, :]
+    k = key.argmax(axis=1)
+    t_best = k // 4
+    rule = k % 4
+    value = flat[np.arange(B), k]
+    q0 = np.zeros(B, dtype=np.int64)
+    qe = lens.astype(np.int64).copy()
+    for b in np.nonzero(rule > 0)[0]:
+        col = P[b, :, t_best[b]]
+        nb = int(lens[b])
+        if rule[b] == 1:
+            qe[b] = 1 + int(np.argmax(col[1:nb]))
+        elif rule[b] == 2:
+            q0[b] = 1 + int(np.argmin(col[1:nb]))
+        else:
+            best, bb, be = None, 0, 0
+            lo, lo_i = None, 0
+            for e in range(2, nb):
+                if lo is None or col[e - 1] < lo:
+                    lo, lo_i = col[e - 1], e - 1
+                d = col[e] - lo
+                if best is None or d > best:
+                    best, bb, be = d, lo_i, e
+            q0[b], qe[b] = bb, be
+    raw = value + sc.clip * ((rule == 1) | (rule == 2)) + 2 * sc.clip * (rule == 3)
+    return value, raw, loc.max(axis=1), q0, qe, t_best - w
+
+
 def align_batch(reads: list[str], refs: list[str], offs: list[int], starts: list[int],
                 sc: Scoring = Scoring()) -> list[Alignment | None]:
     """Align each oriented read to its genome window.
 
     offs[b] is the band centre: read base i sits near window index offs[b] + i.
-    starts[b] is the genome position of window index 0.
+    starts[b] is the genome position of window index 0. Candidates whose
+    best ungapped alignment provably beats any gapped one are finished
+    without the DP; the rest go through the banded DP with traceback.
     """
     B = len(reads)
     if B == 0:
@@ -275,6 +343,34 @@ def align_batch(reads: list[str], refs: list[str], offs: list[int], starts: list
         if refs[b]:
             F[b, :len(refs[b])] = encode(refs[b])
     off = np.array(offs, dtype=np.int64)
+    starts_a = np.array(starts, dtype=np.int64)
+    out: list[Alignment | None] = [None] * B
+    todo = np.arange(B)
+    if n <= 1024:
+        value, raw, loc, q0, qe, t = _ungapped(R, lens, F, off, sc)
+        done = value > lens * sc.match - (sc.gap_open + sc.gap_extend)
+        for b in np.nonzero(done)[0]:
+            nb = int(lens[b])
+            a, e = int(q0[b]), int(qe[b])
+            j0 = int(off[b]) + a + int(t[b])
+            q = R[b, a:e]
+            r = F[b, j0:j0 + (e - a)]
+            same = (q == r) & (q < 4)
+            out[b] = Alignment(score=int(max(raw[b], loc[b])), qb=a, qe=e, rb=int(starts_a[b]) + j0,
+                               re=int(starts_a[b]) + j0 + (e - a),
+                               cigar=cigar_string_runs([("M", e - a)], a, nb - e),
+                               nm=int((~same).sum()), md=_md_ungapped(same, r))
+        todo = np.nonzero(~done)[0]
+    if len(todo):
+        sub = _dp_align(R[todo], lens[todo], F[todo], off[todo], starts_a[todo], sc)
+        for b, a in zip(todo.tolist(), sub):
+            out[b] = a
+    return out
+
+
+def _dp_align(R, lens, F, off, starts, sc: Scoring) -> list[Alignment | None]:
+    """Banded DP with traceback for candidates whose best alignment may hold a gap."""
+    B = R.shape[0]
     w = sc.band
     # Both start rules in one pass: rows 0..B-1 anchored, B..2B-1 local.
     local = np.concatenate([np.zeros(B, dtype=bool), np.ones(B, dtype=bool)])
@@ -317,6 +413,6 @@ def align_batch(reads: list[str], refs: list[str], offs: list[int], starts: list
             ref_len = sum(1 for x in ops if x in "MD")
             cigar = cigar_string(ops, q0, nb - 1 - i_end)
         # The reported score is the best local score, whichever end rule was taken.
-        out.append(Alignment(score=max(raw, local_best), qb=q0, qe=i_end + 1, rb=starts[b] + j0,
-                             re=starts[b] + j0 + ref_len, cigar=cigar, nm=nm, md=md))
+        out.append(Alignment(score=max(raw, local_best), qb=q0, qe=i_end + 1, rb=int(starts[b]) + j0,
+                             re=int(starts[b]) + j0 + ref_len, cigar=cigar, nm=nm, md=md))
     return out

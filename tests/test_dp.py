@@ -83,3 +83,36 @@ def test_local_score_matches_brute_force():
     for read, ref, a in zip(reads, refs, res):
         want = _brute_local(read, ref, sc)
         assert a is not None and a.score == want
+
+
+def test_ungapped_shortcut_agrees_with_dp():
+    """Candidates finished without DP get exactly what the DP with traceback would give."""
+    import numpy as np
+
+    from strandworks.functions import dp as D
+
+    rnd = random.Random(11)
+    g = "".join(rnd.choice("ACGT") for _ in range(20000))
+    reads, refs, offs, starts = [], [], [], []
+    for _ in range(300):
+        p, n = rnd.randint(300, 19000), rnd.choice([101, 150, 151])
+        r = list(g[p:p + n])
+        for _ in range(rnd.choice([0, 0, 1, 1, 2])):
+            r[rnd.randrange(n)] = rnd.choice("ACGTN")
+        if rnd.random() < 0.2:
+            k = rnd.randint(1, 30)
+            r[-k:] = [rnd.choice("ACGT") for _ in range(k)]
+        reads.append("".join(r))
+        refs.append(g[p - 16:p + n + 16])
+        offs.append(16)
+        starts.append(p - 16)
+    sc = D.Scoring(band=16)
+    fast = D.align_batch(reads, refs, offs, starts, sc)
+    lens = np.array([len(r) for r in reads])
+    R = np.full((len(reads), lens.max()), 4, np.int8)
+    F = np.full((len(reads), max(map(len, refs))), D.OUTSIDE, np.int8)
+    for b in range(len(reads)):
+        R[b, :lens[b]] = D.encode(reads[b])
+        F[b, :len(refs[b])] = D.encode(refs[b])
+    full = D._dp_align(R, lens, F, np.array(offs), np.array(starts), sc)
+    assert fast == full
