@@ -343,11 +343,14 @@ def align_batch(reads: list[str], refs: list[str], offs: list[int], starts: list
         if refs[b]:
             F[b, :len(refs[b])] = encode(refs[b])
     off = np.array(offs, dtype=np.int64)
+    # The ungapped shortcut pays off for narrow bands (chains on one diagonal).
     starts_a = np.array(starts, dtype=np.int64)
     out: list[Alignment | None] = [None] * B
     todo = np.arange(B)
-    if n <= 1024:
-        value, raw, loc, q0, qe, t = _ungapped(R, lens, F, off, sc)
+    if n <= 1024 and sc.band <= 24:
+        parts = [_ungapped(R[i:i + 512], lens[i:i + 512], F[i:i + 512], off[i:i + 512], sc)
+                 for i in range(0, B, 512)]
+        value, raw, loc, q0, qe, t = (np.concatenate([p[k] for p in parts]) for k in range(6))
         done = value > lens * sc.match - (sc.gap_open + sc.gap_extend)
         for b in np.nonzero(done)[0]:
             nb = int(lens[b])
