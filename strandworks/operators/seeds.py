@@ -289,3 +289,57 @@ def locate_exact_reads(reads: DataFrame, tiles: DataFrame, index: DataFrame, k:
             .select("file", "rec_no", F.coalesce("n_loci", F.lit(0)).cast("long").alias("n_loci"),
                     F.col("_b.rid").cast("int").alias("rid"), F.col("_b.pos").cast("long").alias("pos"),
                     F.col("_b.is_rev").alias("is_rev")))
+
+
+def _match_length_histogram(pdf_iter, cap: int = 255):
+    """mapInPandas body: per read, matching statistics M(s) -> histogram of L(i).
+
+    L(i), the longest matching substring covering base i, is the largest
+    M(s) with s <= i < s + M(s).
+    """
+    for pdf in pdf_iter:
+        counts: dict[int, int] = {}
+        for n, qs, ms in zip(pdf["n"], pdf["qs"], pdf["ms"]):
+            n = int(n)
+            m = np.zeros(n, dtype=np.int64)
+            if qs is not None and len(qs):
+                m[np.asarray(qs, dtype=np.int64)] = np.asarray(ms, dtype=np.int64)
+            best = np.zeros(n, dtype=np.int64)
+            for s in np.nonzero(m)[0]:
+                e = min(n, s + m[s])
+                np.maximum(best[s:e], m[s], out=best[s:e])
+            vals, cnt = np.unique(np.minimum(best, cap), return_counts=True)
+            for v, c in zip(vals.tolist(), cnt.tolist()):
+                counts[v] = counts.get(v, 0) + c
+        yield pd.DataFrame({"len": list(counts.keys()), "n_bases": list(counts.values())},
+                           dtype="int64")
+
+
+def read_match_lengths(reads: DataFrame, tiles: DataFrame, k: int = DEFAULT_K, cap: int = 255) -> DataFrame:
+    """Histogram over read bases of the longest exact genome match covering each base (capped).
+
+    Matching statistics M(s), the longest match starting at read position s,
+    come from the maximal exact matches (lengths >= k: M(s) = max qe - s over
+    matches holding s) and, below k, from semi joins of the read's l-mers
+    with the genome's distinct canonical l-mers for l = 1..k-1 (matching is
+    closed under prefixes, so M(s) is the largest l that occurs). Per read,
+    L(i) = max M(s) over s <= i < s + M(s); N never matches.
+    """
+    index = genome_kmers(tiles, k)
+    mems = exact_matches(reads, index, k).select("file", "rec_no", "qb", "qe").distinct()
+    long_m = (mems.withColumn("q", F.explode(F.sequence(F.col("qb"), F.col("qe") - k)))
+              .groupBy("file", "rec_no", "q").agg(F.max(F.col("qe") - F.col("q")).alias("m")))
+    short = None
+    for length in range(1, k):
+        g = genome_kmers(tiles, length, with_neighbours=False).select("kmer").distinct()
+        r = read_kmers(reads, length).select("file", "rec_no", "q", "kmer").join(g, "kmer", "left_semi")
+        part = r.select("file", "rec_no", "q", F.lit(length).alias("m"))
+        short = part if short is None else short.unionByName(part)
+    m = (long_m.unionByName(short.select("file", "rec_no", F.col("q").cast("long").alias("q"), "m"))
+         .groupBy("file", "rec_no", "q").agg(F.max("m").alias("m")))
+    per_read = (reads.select("file", "rec_no", F.length("seq").alias("n"))
+                .join(m.groupBy("file", "rec_no").agg(F.collect_list("q").alias("qs"), F.collect_list("m").alias("ms")),
+                      ["file", "rec_no"], "left"))
+    hist = per_read.mapInPandas(lambda it: _match_length_histogram(it, cap), "len long, n_bases long")
+    return hist.groupBy("len").agg(F.sum("n_bases").alias("n_bases")).select(
+        F.col("len").cast("int"), F.col("n_bases").cast("long"))

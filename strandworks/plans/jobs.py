@@ -560,3 +560,9 @@ def rescue_mates(spark, data_dir):
     reads, ranked = align_hits(reads, tiles, opts, contigs=inp.genome.contigs)
     h = cut_lineage(_hits_with_units(ranked, units, reads, opts))
     return rescue(h, reads, units, _insert_stats(h), tiles, inp.genome.contigs, opts)
+
+
+def read_match_lengths(spark, data_dir):
+    """Histogram over read bases of the longest exact genome match covering each base (capped at 255)."""
+    inp = Inputs(spark, data_dir)
+    return S.read_match_lengths(cut_lineage(inp.reads.select("file", "rec_no", "seq")), cut_lineage(inp.genome.tiles))

@@ -78,3 +78,32 @@ def test_smems_are_not_contained(spark):
     assert (0, 40) in ivs and (40, 80) in ivs
     for a in ivs:
         assert not any(b != a and b[0] <= a[0] and a[1] <= b[1] for b in ivs)
+
+
+def test_read_match_lengths_equal_brute_force(spark):
+    from collections import Counter
+
+    from strandworks.operators.seeds import read_match_lengths
+
+    rnd = random.Random(9)
+    base = "".join(rnd.choice("ACGT") for _ in range(150))
+    contigs = [("c0", base), ("c1", _rc(base[40:100]) + "NNACGT")]
+    g = load_fasta_genome(_genome_lines(spark, contigs), tile_width=64)
+    reads = [base[10:60], base[5:30] + "T" + base[31:55], "ACGTNACGT" + base[0:25], "".join(rnd.choice("ACGT") for _ in range(30))]
+    rdf = spark.createDataFrame([("r.fq", i, s) for i, s in enumerate(reads)], "file string, rec_no long, seq string")
+    got = {r.len: r.n_bases for r in read_match_lengths(rdf, g.tiles).collect()}
+    texts = [c[1] for c in contigs]
+    big = "\0".join(texts + [_rc(t) for t in texts])
+    want = Counter()
+    for s in reads:
+        n = len(s)
+        m = [0] * n
+        for i in range(n):
+            while i + m[i] < n and s[i + m[i]] in "ACGT" and s[i:i + m[i] + 1] in big:
+                m[i] += 1
+        cover = [0] * n
+        for i in range(n):
+            for j in range(i, i + m[i]):
+                cover[j] = max(cover[j], m[i])
+        want.update(min(v, 255) for v in cover)
+    assert got == dict(want)
