@@ -566,3 +566,17 @@ def read_match_lengths(spark, data_dir):
     """Histogram over read bases of the longest exact genome match covering each base (capped at 255)."""
     inp = Inputs(spark, data_dir)
     return S.read_match_lengths(cut_lineage(inp.reads.select("file", "rec_no", "seq")), cut_lineage(inp.genome.tiles))
+
+
+def align_short_pairs(spark, data_dir):
+    """Mate pairs aligned end to end with the short-read scoring (match 1, mismatch 3, gap 5 + g,
+    no clipping) within the edit budget, then paired with insert-size statistics, mate rescue
+    and mate fields."""
+    from .pairs import align_pairs, paired_units
+    from .short import SHORT_OPTIONS, within_budget
+    inp = Inputs(spark, data_dir)
+    units = cut_lineage(paired_units(R.pair_mate_files(inp.reads, inp.run_sheet)[0],
+                                     R.classify_interleaved(inp.reads, inp.run_sheet), inp.run_sheet))
+    reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
+    return align_pairs(reads, units, cut_lineage(inp.genome.tiles), inp.genome.contigs, SHORT_OPTIONS,
+                       keep_hits=within_budget)

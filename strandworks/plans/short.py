@@ -74,3 +74,12 @@ def align_short(reads: DataFrame, tiles: DataFrame, contigs: DataFrame) -> DataF
         F.when(F.col("is_rev"), revcomp("seq")).otherwise(F.col("seq")).alias("seq"),
         F.when(F.col("is_rev"), F.reverse("qual")).otherwise(F.coalesce("qual", F.lit("*"))).alias("qual"),
         tags.alias("tags"))
+
+
+def within_budget(ranked: DataFrame, reads: DataFrame) -> DataFrame:
+    """Hits covering the whole read with edit distance within the read-length budget."""
+    n = reads.select("file", "rec_no", F.length("seq").alias("n"))
+    budget = F.broadcast(budget_table(reads))
+    return (ranked.join(n, ["file", "rec_no"]).join(budget, "n")
+            .filter((F.col("qb") == 0) & (F.col("qe") == F.col("n")) & (F.col("nm") <= F.col("d")))
+            .drop("n", "d"))
