@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandworks.llm.tables import Workspace
 from strandworks.llm.words import Words, by_size
 
 BLOCK_BYTES = 64 << 20
@@ -225,3 +226,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, least
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["n_words"])
     per_word = round(1 / least_share)
     return found.withColumn("n_hit", hit).withColumn("contaminated", F.expr(f"n_hit > 0 and {per_word} * n_hit >= n_words"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_share: float = 0.05) -> DataFrame:
+    """The documents that aren't contaminated, with all their columns. Rows without doc_id stay."""
+    bad = contamination(docs, benchmark, window, least_share).where("contaminated").select(F.col("doc_id").alias("_bad"))
+    bad = Workspace(docs.sparkSession).save(bad.where("_bad is not null"), "contaminated")
+    return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")

@@ -135,3 +135,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
               .select("fp", F.coalesce("component", "rep").alias("component_id")))
     return (prints.join(groups, "fp", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One document of each group, that with the smallest doc_id, with all its columns.
+
+    Rows that share a doc_id stay or go together; rows without doc_id stay.
+    """
+    more = simhash_groups(docs, shingle_words, max_distance).where("doc_id > component_id").select(F.col("doc_id").alias("_more"))
+    more = Workspace(docs.sparkSession).save(more, "near-duplicates")
+    return docs.join(more, docs["doc_id"] == more["_more"], "left_anti")
