@@ -9,12 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandworks.llm.contamination import contamination
+from strandworks.llm.embedding_links import embedding_links
 from strandworks.llm.packing import pack_documents
+from strandworks.llm.pseudo_likelihood import pseudo_likelihood
 from strandworks.llm.simhash import simhash_groups
 from strandworks.llm.site_lines import drop_site_lines
+from strandworks.llm.site_style import main_text
 from strandworks.llm.toxicity import judge_toxicity
+from strandworks.llm.url_filter import filter_urls
 from strandworks.session import read_table
 
+#: Hosts and starts of paths whose pages are wanted or not; the longest that fits decides.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without what its site repeats."""
+    return main_text(read_table(spark, data_dir, "pages"))
+
 
 def clean_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that over a tenth of their source's documents share."""
@@ -44,3 +56,18 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out from learning."""
     return judge_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.93 or more, and their groups."""
+    return embedding_links(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow the URL of every page."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def score_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a network trained on all documents predicts the words of each from both sides."""
+    return pseudo_likelihood(read_table(spark, data_dir, "documents"))
