@@ -35,7 +35,7 @@ LOOKALIKES = {
 FOLDS = {i: b for i in [*range(0xC0, 0x250), *range(0xFF21, 0xFF5B)]
          if (b := unicodedata.normalize("NFKD", chr(i).lower())[0]) != chr(i) and b.isascii()} | {ord(k): v for k, v in LOOKALIKES.items()}
 LETTERS = re.compile(r"[^\W\d_]+")
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
 
 
 def fold(text: str | None) -> list[str]:
@@ -114,7 +114,7 @@ def _sums(rows: DataFrame, count, out: str, keys: list[str], value: str) -> Data
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, size: int = 2_000, least_contexts: int = 5,
-                  least_weight: float = 3.0) -> Lexicon:
+                  least_weight: float = 2.0) -> Lexicon:
     """Fit a lexicon on at most max_rows labelled documents, chosen by a hash of doc_id.
 
     A term needs least_contexts different words before it in toxic documents, so that copies of one
