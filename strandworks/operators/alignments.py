@@ -313,14 +313,12 @@ def _duplicate_marks(records: DataFrame) -> DataFrame:
         F.min(F.when(F.col("mate") == 2, F.col("end"))).alias("e2"),
         # The pair's library: that of its first mate's row with the smallest end (deterministic
         # even when a mate has several primary rows; a missing tag counts as its own library).
-        F.min(F.concat_ws("|", F.col("mate").cast("string"), "end",
-                          F.coalesce("read_group", F.lit("\u0000")))).alias("_lib_key"))
-    ends = ends.withColumn("pair_lib", F.split("_lib_key", r"\|").getItem(2)).drop("_lib_key")
+        F.min(F.struct("mate", "end", F.coalesce("read_group", F.lit("\u0000")).alias("lib"))).alias("_first"))
+    ends = ends.withColumn("pair_lib", F.col("_first.lib")).drop("_first")
     sig = (mapped.join(ends, "qname")
            .withColumn("both", F.col("e1").isNotNull() & F.col("e2").isNotNull() & (F.col("mate") > 0))
-           .withColumn("sig", F.when(F.col("both"), F.concat_ws(
-               "|", F.lit("P"), "pair_lib", F.least("e1", "e2"), F.greatest("e1", "e2")))
-               .otherwise(F.concat_ws("|", F.lit("S"), F.coalesce("read_group", F.lit("\u0000")), "end"))))
+           .withColumn("sig", F.when(F.col("both"), F.array("pair_lib", F.least("e1", "e2"), F.greatest("e1", "e2")))
+                       .otherwise(F.array(F.coalesce("read_group", F.lit("\u0000")), F.col("end")))))
     # min per signature aggregates map-side, so a hot locus costs one row per task.
     keep = sig.groupBy("sig").agg(F.min("qname").alias("keeper"))
     marked = (sig.join(keep, "sig").withColumn("duplicate", F.col("qname") != F.col("keeper"))
@@ -345,8 +343,8 @@ def mark_duplicates(records: DataFrame) -> DataFrame:
 
 def duplicate_rate_by_library(records: DataFrame) -> DataFrame:
     """Share of mapped primary reads marked duplicate, per read group."""
-    d = _duplicate_marks(records).filter("mapped")
-    return (d.groupBy("read_group").agg(F.count(F.lit(1)).alias("examined"),
+    d = _duplicate_marks(records)
+    return (d.groupBy("read_group").agg(F.count(F.when(F.col("mapped"), 1)).alias("examined"),
                                         F.count(F.when(F.col("duplicate"), 1)).alias("duplicates"))
             .withColumn("rate", F.when(F.col("examined") > 0, F.col("duplicates") / F.col("examined"))))
 

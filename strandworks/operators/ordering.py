@@ -49,9 +49,11 @@ def global_index(df: DataFrame, order_cols: list, n_partitions: int, out: str =
     the rows come from one and the same partitioning even if a task is
     recomputed. Ties must not matter to the caller.
     """
-    ranged = df.repartitionByRange(n_partitions, *order_cols).withColumn("_pid", F.spark_partition_id())
-    local = cut_lineage(
-        ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)) - 1))
+    ranged = df.repartitionByRange(n_partitions, *order_cols).sortWithinPartitions(*order_cols)
+    # The id holds the partition in its upper 31 bits and the place there in the lower 33.
+    numbered = ranged.withColumn("_id", F.monotonically_increasing_id())
+    local = cut_lineage(numbered.withColumn("_pid", F.shiftright("_id", 33))
+                        .withColumn("_lr", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).drop("_id"))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offs = (sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

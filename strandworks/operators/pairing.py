@@ -76,6 +76,15 @@ def insert_distances(records: DataFrame) -> DataFrame:
             .select(F.col("rg1").alias("read_group"), "orientation", "dist"))
 
 
+def _named(read_group: str):
+    """A read group as a key that is never null, so that rows without one form a group of their own."""
+    return F.coalesce(F.concat(F.lit("="), F.col(read_group)), F.lit(""))
+
+
+def _unnamed(key: str):
+    return F.when(F.col(key) != "", F.substring(key, 2, 1 << 30))
+
+
 def _pick(idx_col: str):
     """Value at 0-based sorted index `idx_col` from cumulative counts."""
     return F.min(F.when(F.col("_cum") > F.col(idx_col), F.col("dist")))
@@ -84,6 +93,7 @@ def _pick(idx_col: str):
 def insert_size_stats_from(dists: DataFrame) -> DataFrame:
     """Quartiles, trimmed moments and proper-pair bounds per (read_group, orientation)."""
     g = ["read_group", "orientation"]
+    dists = dists.withColumn("read_group", _named("read_group"))
     h = dists.groupBy(*g, "dist").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*g).orderBy("dist").rowsBetween(Window.unboundedPreceding, 0)
     h = h.withColumn("_cum", F.sum("_c").over(w)).withColumn("n", F.sum("_c").over(Window.partitionBy(*g)))
@@ -107,7 +117,7 @@ def insert_size_stats_from(dists: DataFrame) -> DataFrame:
     top = F.max("n").over(Window.partitionBy("read_group"))
     s = s.withColumn("failed", (F.col("n") < 10) | (F.col("n") < 0.05 * top))
     keep = lambda c, t: F.when(~F.col("failed"), F.col(c)).cast(t).alias(c)
-    return s.select("read_group", "orientation", F.col("n").cast("long"), keep("p25", "int"), keep("p50", "int"),
+    return s.select(_unnamed("read_group").alias("read_group"), "orientation", F.col("n").cast("long"), keep("p25", "int"), keep("p50", "int"),
                     keep("p75", "int"), keep("avg", "double"), keep("std", "double"), keep("low", "int"),
                     keep("high", "int"), "failed")
 
@@ -128,9 +138,9 @@ def discordant_pairs(records: DataFrame, stats: DataFrame | None = None) -> Data
     p = p.filter(F.col("rname1").isNotNull() & lacks_flag("flag1", UNMAPPED)
                  & F.col("rname2").isNotNull() & lacks_flag("flag2", UNMAPPED))
     p = with_orientation(p).withColumnRenamed("rg1", "read_group")
-    fr = stats.filter(F.col("orientation") == "FR").select("read_group", "low", "high",
+    fr = stats.filter(F.col("orientation") == "FR").select(_named("read_group").alias("_rg"), "low", "high",
                                                             F.col("failed").alias("_failed"))
-    p = p.join(F.broadcast(fr), "read_group", "left")
+    p = p.withColumn("_rg", _named("read_group")).join(F.broadcast(fr), "_rg", "left")
     far = (F.col("_failed").isNull() | F.col("_failed") | (F.col("dist") < F.col("low"))
            | (F.col("dist") > F.col("high")))
     reason = (F.when(F.col("rname1") != F.col("rname2"), "other_contig")
@@ -182,7 +192,7 @@ def insert_size_stats_short(records: DataFrame, genome_length: int) -> DataFrame
                  .otherwise(F.greatest("len1", "len2")))
     x = F.greatest("pos1", "pos2") + right_len - F.least("pos1", "pos2")
     d = (p.withColumn("x", x).filter(F.col("x") < SHORT_MAX_INSERT)
-         .select(F.col("rg1").alias("read_group"), "x", F.greatest("len1", "len2").alias("rlen")))
+         .select(_named("rg1").alias("read_group"), "x", F.greatest("len1", "len2").alias("rlen")))
     g = ["read_group"]
     h = d.groupBy(*g, F.col("x").alias("dist")).agg(F.count(F.lit(1)).alias("_c"), F.max("rlen").alias("_rl"))
     w = Window.partitionBy(*g).orderBy("dist").rowsBetween(Window.unboundedPreceding, 0)
@@ -212,7 +222,7 @@ def insert_size_stats_short(records: DataFrame, genome_length: int) -> DataFrame
     s = s.withColumn("max_insert", _max_insert(F.col("avg"), F.col("std"),
                                                F.lit(float(genome_length))))
     keep = lambda c, t: F.when(~F.col("failed"), F.col(c)).cast(t).alias(c)
-    return s.select("read_group", F.col("n").cast("long"), keep("p25", "int"), keep("p50", "int"),
+    return s.select(_unnamed("read_group").alias("read_group"), F.col("n").cast("long"), keep("p25", "int"), keep("p50", "int"),
                     keep("p75", "int"), keep("low", "int"), keep("high", "int"), keep("avg", "double"),
                     keep("std", "double"), keep("skewness", "double"), keep("kurtosis", "double"),
                     keep("max_insert", "long"), "failed")

@@ -300,7 +300,7 @@ def write_fastq_reads(records: DataFrame, units: DataFrame) -> DataFrame:
     r = r.withColumn("_usize", size)
     base = F.regexp_replace("name", r"/[12]$", "")
     r = (r.withColumn("_mate", F.when(F.col("_usize") > 1, F.row_number().over(
-        Window.partitionBy("unit_file", "unit_rec").orderBy("rec_no", "file"))).otherwise(0))
+        Window.partitionBy("unit_file", "unit_rec").orderBy(F.col("file") != F.col("unit_file"), "rec_no"))).otherwise(0))
          .withColumn("_head", F.when(F.col("_mate") > 0, F.concat(base, F.lit("/"), F.col("_mate").cast("string")))
                      .otherwise(base))
          .withColumn("_nl", F.when(F.col("qual").isNull(), 2).otherwise(4)))

@@ -4,9 +4,9 @@
           --tile range join--> genome windows --Arrow batches, banded DP--> hits
           --per-read fold--> primary / secondary / supplementary --> SAM rows
 
-Seeds are maximal exact matches from the k-mer index (k-mers occurring more
-than `max_occ` times are left out of seeding, as repeats would otherwise
-multiply the join). Chains group a read's seeds on one contig and strand
+Seeds are maximal exact matches from the k-mer index; of a seed with more than
+`max_occ` loci an even sample is kept, and the share of the read that only such
+seeds cover lowers its mapping quality. Chains group a read's seeds on one contig and strand
 whose diagonals lie within the band. Candidates whose best seed already
 covers the whole read are finished in SQL; the rest go to the vectorised
 DP kernel through `mapInPandas`, one Arrow batch of candidates at a time.
@@ -27,7 +27,7 @@ from ..functions.dp import Scoring, align_batch
 from ..functions.seq import revcomp, rnd
 from ..operators.alignments import assign_parents
 from ..operators.genome import fetch_windows
-from ..operators.seeds import build_seed_index, exact_matches
+from ..operators.seeds import build_seed_index, cap_seed_hits, exact_matches, find_smems, repeat_fraction
 from ..session import cut_lineage, task_slots
 
 
@@ -36,7 +36,7 @@ class AlignOptions:
     """Aligner settings (defaults of the local aligner for short and long reads)."""
 
     k: int = 19
-    max_occ: int = 500
+    max_occ: int | None = 500
     scoring: Scoring = field(default_factory=Scoring)
     min_score: int = 30
     chain_drop: float = 0.5
@@ -49,10 +49,21 @@ HIT_SCHEMA = ("cid long, score int, qb_o int, qe_o int, rb long, re long, cigar
 
 
 def seed_index(tiles: DataFrame, opts: AlignOptions) -> DataFrame:
-    """The k-mer index without k-mers occurring more than max_occ times."""
-    index, counts = build_seed_index(tiles, opts.k)
-    keep = counts.filter(F.col("occ") <= opts.max_occ).select("kmer")
-    return index.join(keep, "kmer", "left_semi")
+    """The index of all k-mers; a frequent one may end a match that is unique as a whole."""
+    return build_seed_index(tiles, opts.k)[0]
+
+
+def find_seeds(reads: DataFrame, index: DataFrame, opts: AlignOptions) -> tuple[DataFrame, DataFrame | None]:
+    """(seeds, repeats): matches with at most max_occ loci each, and (file, rec_no, frac_rep).
+
+    Without max_occ all loci stay and repeats is None.
+    """
+    matches = exact_matches(reads, index, opts.k)
+    if opts.max_occ is None:
+        return matches, None
+    matches = cut_lineage(matches)
+    smems = find_smems(matches, max_loci=0, min_len=opts.k, min_occ=opts.max_occ + 1)
+    return cap_seed_hits(matches, opts.max_occ).drop("occ"), repeat_fraction(reads, smems, opts.max_occ).filter("frac_rep > 0")
 
 
 def chain_seeds(reads: DataFrame, seeds: DataFrame, opts: AlignOptions) -> DataFrame:
@@ -80,9 +91,21 @@ def chain_seeds(reads: DataFrame, seeds: DataFrame, opts: AlignOptions) -> DataF
 
 
 def filter_chains(chains: DataFrame, opts: AlignOptions) -> DataFrame:
-    """Drop chains weighing under `chain_drop` of the read's heaviest chain."""
-    top = F.max("weight").over(Window.partitionBy("file", "rec_no"))
-    return chains.withColumn("_top", top).filter(F.col("weight") >= opts.chain_drop * F.col("_top")).drop("_top")
+    """Drop chains that a much heavier chain of the read overshadows.
+
+    That one covers at least half of the shorter one's stretch of the read, weighs over
+    1 / `chain_drop` times as much, and leads by 2 k bases. Only the read's 20 heaviest stretches
+    can overshadow others, so parts of a read that align to different places all stay.
+    """
+    if not opts.chain_drop:
+        return chains
+    keys = ["file", "rec_no"]
+    spans = chains.select(*keys, F.struct("weight", "qb", "qe").alias("_s")).distinct()
+    top = spans.groupBy(*keys).agg(F.slice(F.sort_array(F.collect_list("_s"), asc=False), 1, 20).alias("_top"))
+    overlap = lambda t: F.least(t["qe"], F.col("qe")) - F.greatest(t["qb"], F.col("qb"))
+    over = F.exists("_top", lambda t: (overlap(t) >= 0.5 * F.least(t["qe"] - t["qb"], F.col("qe") - F.col("qb")))
+                    & (F.col("weight") < opts.chain_drop * t["weight"]) & (t["weight"] - F.col("weight") >= 2 * opts.k))
+    return chains.join(top, keys).filter(~over).drop("_top")
 
 
 def _dp_udf(scoring: Scoring, max_cells: int = 60_000_000):
@@ -137,19 +160,20 @@ def extend_chains(reads: DataFrame, chains: DataFrame, tiles: DataFrame, contigs
         F.col("n").cast("int").alias("qe"), F.col("diag").alias("rb"), (F.col("diag") + F.col("n")).alias("re"),
         F.concat(F.col("n").cast("string"), F.lit("M")).alias("cigar"), F.lit(0).alias("nm"),
         F.col("n").cast("string").alias("md"))
-    lens = F.broadcast(contigs.select(F.col("rid").cast("int").alias("rid"), F.col("len").alias("_clen")))
+    lens = contigs.select(F.col("rid").cast("int").alias("rid"), F.col("len").alias("_clen"))
+    # Band half-width: spread of the chain's diagonals plus a margin, in steps of 8.
+    spread = F.greatest(F.col("diag") - F.col("dmin"), F.col("dmax") - F.col("diag"))
+    side = F.greatest(F.lit(w), F.col("band"))
     todo = (c.filter(F.col("best_len") < F.col("n")).join(lens, "rid")
-            .withColumn("ws", F.greatest(F.lit(0), F.col("diag") - w))
-            .withColumn("we", F.least(F.col("_clen"), F.col("diag") + F.col("n") + w)))
+            .withColumn("band", (F.ceil((spread + 16) / 8) * 8).cast("int"))
+            .withColumn("ws", F.greatest(F.lit(0), F.col("diag") - side))
+            .withColumn("we", F.least(F.col("_clen"), F.col("diag") + F.col("n") + side)))
     win = fetch_windows(todo.select("cid", "rid", "ws", "we"), tiles, start_col="ws", end_col="we",
                         out_col="ref", key_cols=["cid", "rid", "ws", "we"])
     r = reads.select("file", "rec_no", "seq")
     cand = (todo.join(r, ["file", "rec_no"]).join(win.select("cid", "ref"), "cid", "left")
             .select("cid", F.when(F.col("is_rev"), revcomp("seq")).otherwise(F.col("seq")).alias("oread"),
-                    "ref", (F.col("diag") - F.col("ws")).alias("off"), "ws",
-                    # band half-width: spread of the chain's diagonals plus a margin, in steps of 8
-                    F.least(F.lit(w), (F.ceil((F.greatest(F.col("diag") - F.col("dmin"), F.col("dmax") - F.col("diag"))
-                                               + 16) / 8) * 8)).cast("int").alias("band")))
+                    "ref", (F.col("diag") - F.col("ws")).alias("off"), "ws", "band"))
     # DP is CPU-bound Python: spread candidates over every core explicitly
     # (AQE would otherwise coalesce these small-in-bytes partitions).
     dp = cand.repartition(task_slots(reads.sparkSession), "cid").mapInPandas(_dp_udf(opts.scoring), HIT_SCHEMA)
@@ -167,9 +191,11 @@ def dedup_hits(hits: DataFrame) -> DataFrame:
     return hits.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-def rank_hits(hits: DataFrame, opts: AlignOptions) -> DataFrame:
+def rank_hits(hits: DataFrame, opts: AlignOptions, repeats: DataFrame | None = None) -> DataFrame:
     """Primary, secondary and supplementary labels, runner-up scores and MAPQ.
 
+    repeats holds frac_rep, the share of a read in frequent seeds, which lowers MAPQ.
+
     MAPQ follows the local aligner: from the gap between the hit's score and
     its best rival (at least k), scaled by identity and span, less a term for
     the number of close rivals; supplementary rows never exceed the main one.
@@ -185,7 +211,10 @@ def rank_hits(hits: DataFrame, opts: AlignOptions) -> DataFrame:
     t = ident * ident * F.when(L < 50, F.lit(1.0)).otherwise(3 / F.log(L))
     q = rnd(6.02 * (F.col("score") - s) / a * t * t) - rnd(4.343 * F.log(F.coalesce(F.col("sub_n"), F.lit(0)) + 1))
     mapq = F.when(s >= F.col("score"), F.lit(0)).otherwise(F.least(F.greatest(q, F.lit(0)), F.lit(60)))
-    ranked = ranked.withColumn("mapq", F.when(F.col("is_primary"), mapq).otherwise(F.lit(0)).cast("int"))
+    if repeats is not None:
+        ranked = ranked.join(repeats.select("file", "rec_no", "frac_rep"), ["file", "rec_no"], "left")
+        mapq = F.floor(mapq * (1 - F.coalesce("frac_rep", F.lit(0.0))) + 0.499)
+    ranked = ranked.withColumn("mapq", F.when(F.col("is_primary"), mapq).otherwise(F.lit(0)).cast("int")).drop("frac_rep")
     main = Window.partitionBy("file", "rec_no")
     first_primary = F.min(F.when(F.col("is_primary"), F.col("rank"))).over(main)
     return (ranked.withColumn("_main", first_primary)
@@ -258,8 +287,8 @@ def to_sam_rows(reads: DataFrame, ranked: DataFrame, contigs: DataFrame, opts: A
 
 
 def align_hits(reads: DataFrame, tiles: DataFrame, opts: AlignOptions = AlignOptions(),
-               index: DataFrame | None = None, contigs: DataFrame | None = None):
-    """(reads, ranked hits) of single-read alignment; both checkpointed.
+               index: DataFrame | None = None, contigs: DataFrame | None = None, ranked: bool = True):
+    """(reads, ranked hits) of single-read alignment; both checkpointed. Without `ranked`, plain hits.
 
     `reads` has file, rec_no, name, seq, qual, read_group (normalised
     bases). The reads, the index and the ranked hits are each read by
@@ -269,10 +298,10 @@ def align_hits(reads: DataFrame, tiles: DataFrame, opts: AlignOptions = AlignOpt
     """
     reads = cut_lineage(reads.select("file", "rec_no", "name", "seq", "qual", "read_group"))
     index = cut_lineage(index if index is not None else seed_index(tiles, opts))
-    seeds = exact_matches(reads, index, opts.k)
+    seeds, repeats = find_seeds(reads, index, opts)
     chains = filter_chains(chain_seeds(reads, seeds, opts), opts)
     hits = dedup_hits(extend_chains(reads, chains, tiles, contigs, opts))
-    return reads, cut_lineage(rank_hits(hits, opts))
+    return reads, cut_lineage(rank_hits(hits, opts, repeats) if ranked else hits)
 
 
 def align_reads(reads: DataFrame, tiles: DataFrame, contigs: DataFrame, opts: AlignOptions = AlignOptions(),

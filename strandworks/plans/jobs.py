@@ -148,7 +148,7 @@ def extract_barcodes(spark: SparkSession, data_dir: str, n: int = 8) -> DataFram
     return R.extract_barcodes(inp.reads, pairs, inp.run_sheet, n)
 
 
-def trim_quality_tails(spark: SparkSession, data_dir: str, q: int = 20) -> DataFrame:
+def trim_quality_tails(spark: SparkSession, data_dir: str, q: int = 0) -> DataFrame:
     return R.trim_quality_tails(Inputs(spark, data_dir).reads, q)
 
 
@@ -366,23 +366,23 @@ def _aligner_inputs(spark, data_dir):
 
 def chain_seeds(spark, data_dir):
     """Chains of collinear seeds per read, with weights (read coverage)."""
-    from .align import chain_seeds as chain
+    from .align import chain_seeds as chain, find_seeds
     _, opts, _, reads, index = _aligner_inputs(spark, data_dir)
-    return chain(reads, S.exact_matches(reads, index, opts.k), opts)
+    return chain(reads, find_seeds(reads, index, opts)[0], opts)
 
 
 def filter_chains(spark, data_dir):
     """Chains that are not overshadowed by a much heavier chain of the same read."""
-    from .align import chain_seeds as chain, filter_chains as keep
+    from .align import chain_seeds as chain, filter_chains as keep, find_seeds
     _, opts, _, reads, index = _aligner_inputs(spark, data_dir)
-    return keep(chain(reads, S.exact_matches(reads, index, opts.k), opts), opts)
+    return keep(chain(reads, find_seeds(reads, index, opts)[0], opts), opts)
 
 
 def extend_chains(spark, data_dir):
     """Local hits from banded affine-gap extension of each kept chain."""
-    from .align import chain_seeds as chain, extend_chains as extend, filter_chains as keep
+    from .align import chain_seeds as chain, extend_chains as extend, filter_chains as keep, find_seeds
     inp, opts, tiles, reads, index = _aligner_inputs(spark, data_dir)
-    chains = keep(chain(reads, S.exact_matches(reads, index, opts.k), opts), opts)
+    chains = keep(chain(reads, find_seeds(reads, index, opts)[0], opts), opts)
     return extend(reads, chains, tiles, inp.genome.contigs, opts)
 
 

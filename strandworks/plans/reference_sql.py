@@ -269,9 +269,10 @@ FROM marked
 """
 
 DUPLICATE_RATE_BY_LIBRARY_SQL = "WITH " + SAM_DISTINCT + "," + _DUPS + """
-SELECT rg AS read_group, count(*) AS examined, count(*) FILTER (WHERE duplicate) AS duplicates,
-  CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE duplicate))::DOUBLE / count(*) END AS rate
-FROM marked WHERE mapped GROUP BY rg
+SELECT rg AS read_group, count(*) FILTER (WHERE mapped) AS examined, count(*) FILTER (WHERE mapped AND duplicate) AS duplicates,
+  CASE WHEN count(*) FILTER (WHERE mapped) > 0
+       THEN (count(*) FILTER (WHERE mapped AND duplicate))::DOUBLE / count(*) FILTER (WHERE mapped) END AS rate
+FROM marked GROUP BY rg
 """
 
 _READS_FROM_ROWS = """

@@ -106,5 +106,5 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def task_slots(spark: SparkSession, per_core: int = 2) -> int:
-    """Partitions for CPU-heavy Python stages: a few per core of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism * per_core)
+    """Partitions for CPU-heavy Python stages: a few per core of the cluster, and no fewer than its shuffles have."""
+    return max(1, spark.sparkContext.defaultParallelism * per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
