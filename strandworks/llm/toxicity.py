@@ -103,7 +103,7 @@ def _sums(rows: DataFrame, count, out: str, keys: list[str], value: str) -> Data
     fields = pa.schema([pa.field(k, pa.string()) for k in keys] + [pa.field("toxic", pa.int32()), pa.field(value, pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, 0):
+        for batch in by_size(batches, 0, 1 << 20):  # each word may give a dozen keys
             seen: Counter = Counter()
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 seen.update((*key, toxic) for key in count(text, toxic))

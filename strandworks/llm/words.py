@@ -13,7 +13,7 @@ BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 16
 
 
-def by_size(batches: Iterator[pa.RecordBatch], column: int, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def by_size(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text column holds at most `limit` bytes, or one text, in each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
