@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandworks.llm.tables import Workspace
+from strandworks.llm.tables import Workspace, limit_batches
 from strandworks.llm.words import Words, by_size
 
 BLOCK_BYTES = 64 << 20
@@ -202,6 +202,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     Null or empty texts have no words and no spans; benchmark rows without words match nothing, and
     rows without item_id count for spans but aren't listed. Rows with one item_id are one item.
     """
+    limit_batches(docs.sparkSession)
     scans = [_scan(docs, block, window) for block in _blocks(benchmark)]
     if len(scans) == 1:
         return scans[0]

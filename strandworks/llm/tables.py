@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from strandworks.session import scratch_path
 
 
+#: Spark's default is 10,000; that many long texts are too much for one task's memory.
+BATCH_ROWS = 1_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send fewer rows to Python at once, unless the session sets a number of its own."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, BATCH_ROWS)
+
+
 class Workspace:
     """Writes intermediate tables below the shared checkpoint folder.
 
@@ -15,6 +26,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession):
+        limit_batches(spark)
         self.spark = spark
         self._paths: dict[int, str] = {}
 

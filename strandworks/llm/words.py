@@ -23,6 +23,7 @@ def by_size(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4 << 20
             end = max(start + 1, int(np.searchsorted(total, done + limit, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
 
 def _powers(base: int, n: int) -> np.ndarray:
