@@ -32,11 +32,14 @@ def boilerplate_lines(pages: DataFrame, site: str, max_share: float, least_pages
     texts = (pages.where(F.col(site).isNotNull() & F.col("text").isNotNull())
              .select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), _keys(F.col("text")).alias("keys"))
              .dropDuplicates(["site", "page"]))
-    texts = Workspace(pages.sparkSession).save(texts, "page-lines")
+    space = Workspace(pages.sparkSession)
+    texts = space.save(texts, "page-lines")
     totals = texts.groupBy("site").agg(F.count("*").alias("total"))
     counts = texts.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count("*").alias("n"))
-    return (counts.where(F.col("n") >= least_pages).join(totals, "site").where(F.col("n") > max_share * F.col("total"))
-            .groupBy("site").agg(F.collect_list("key").alias("keys")))
+    found = (counts.where(F.col("n") >= least_pages).join(totals, "site").where(F.col("n") > max_share * F.col("total"))
+             .groupBy("site").agg(F.collect_list("key").alias("keys")))
+    # As a table of known size it is broadcast if small; else Spark can split the pages of a large site.
+    return space.save(found, "site-lines")
 
 
 def drop_site_lines(pages: DataFrame, site: str = "source", max_share: float = 0.1, least_pages: int = 5) -> DataFrame:
