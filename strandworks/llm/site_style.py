@@ -79,8 +79,9 @@ def main_text(pages: DataFrame, least_importance: float = 0.1, least_pages: int
     Null and empty pages, and pages without main text, give an empty text. Pages without a host keep
     all blocks. A branch is only judged on hosts with least_pages different pages that have it.
     """
-    read = Workspace(pages.sparkSession).save(page_blocks(pages), "page-blocks")
-    found = template_branches(read, least_importance, least_pages).withColumnRenamed("host", "_host")
+    space = Workspace(pages.sparkSession)
+    read = space.save(page_blocks(pages), "page-blocks")
+    found = space.save(template_branches(read, least_importance, least_pages).withColumnRenamed("host", "_host"), "templates")
     joined = read.drop("styles").join(found, F.col("host") == F.col("_host"), "left")
     kept = F.filter("blocks", lambda b: ~F.exists("branches", lambda low: (b["path"] == low) | F.startswith(b["path"], F.concat(low, F.lit("/")))))
     kept = F.when(F.col("branches").isNull(), F.col("blocks")).otherwise(kept)
