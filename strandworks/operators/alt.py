@@ -51,27 +51,32 @@ def _lift(rows: DataFrame, blocks: DataFrame, x_col: str, out: str) -> DataFrame
         f"_a0{out}", f"_a1{out}", f"_p0{out}", f"_op{out}", f"_st{out}")
 
 
-def lift_alt_hits(records: DataFrame, alt_map: DataFrame) -> DataFrame:
-    """Project alignments on mapped ALT contigs onto the primary assembly.
+def lift_spans(rows: DataFrame, alt_map: DataFrame) -> DataFrame:
+    """Rows on mapped ALT contigs with their span on the primary assembly.
 
-    A reversed ALT flips offsets first (alt_len - 1 - x); M maps one to one,
-    I maps to the primary position just after it, S does not lift.
+    `rows` has rname, pos (1-based) and end. Adds primary_rname, lifted_start, lifted_end (null if an
+    end lies in a clip) and alt_rev. A reversed ALT flips offsets first (alt_len - 1 - x); M maps one
+    to one, I maps to the primary position just after it, S does not lift.
     """
-    m = alignment_metrics(records).filter(~F.col("hard"))
     alts = F.broadcast(alt_map.filter("mapped").select(
         F.col("alt_name").alias("rname"), F.col("rname").alias("primary_rname"),
-        F.col("is_rev").alias("_alt_rev"), F.col("alt_len").alias("_alt_len")))
-    rows = m.join(alts, "rname")
-    flip = lambda x: F.when(F.col("_alt_rev"), F.col("_alt_len") - 1 - x).otherwise(x)
+        F.col("is_rev").alias("alt_rev"), F.col("alt_len").alias("_alt_len")))
+    rows = rows.join(alts, "rname")
+    flip = lambda x: F.when(F.col("alt_rev"), F.col("_alt_len") - 1 - x).otherwise(x)
     rows = rows.withColumn("_x1", flip(F.col("pos") - 1)).withColumn("_x2", flip(F.col("end") - 1))
     blocks = alt_blocks(alt_map)
     rows = _lift(_lift(rows, blocks, "_x1", "_l1"), blocks, "_x2", "_l2")
     ok = F.col("_l1").isNotNull() & F.col("_l2").isNotNull()
-    return rows.select(
-        "qname", "flag", "rname", "pos", "primary_rname",
-        F.when(ok, F.least("_l1", "_l2")).cast("long").alias("lifted_start"),
-        F.when(ok, F.greatest("_l1", "_l2") + 1).cast("long").alias("lifted_end"),
-        (has_flag("flag", REVERSE) != F.col("_alt_rev")).alias("lifted_rev"))
+    return (rows.withColumn("lifted_start", F.when(ok, F.least("_l1", "_l2")).cast("long"))
+            .withColumn("lifted_end", F.when(ok, F.greatest("_l1", "_l2") + 1).cast("long"))
+            .drop("_alt_len", "_x1", "_x2", "_l1", "_l2"))
+
+
+def lift_alt_hits(records: DataFrame, alt_map: DataFrame) -> DataFrame:
+    """Project alignments on mapped ALT contigs onto the primary assembly."""
+    return lift_spans(alignment_metrics(records).filter(~F.col("hard")), alt_map).select(
+        "qname", "flag", "rname", "pos", "primary_rname", "lifted_start", "lifted_end",
+        (has_flag("flag", REVERSE) != F.col("alt_rev")).alias("lifted_rev"))
 
 
 def allele_intervals(alt_map: DataFrame) -> DataFrame:

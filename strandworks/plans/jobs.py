@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ..operators import alignments as A
 from ..operators import alt as ALT
+from ..operators import alt_correction as AC
+from ..operators import coverage as C
 from ..operators import genome as G
+from ..operators import merging as M
 from ..operators import pairing as P
 from ..operators import reads as R
 from ..operators import seeds as S
@@ -21,6 +24,7 @@ from ..operators import typing as T
 from ..session import cut_lineage, scratch_path
 from ..sources import ingest as ING
 from ..sources import sam as SAM
+from ..sources.qualities import attach_qualities as join_qualities
 from .inputs import Inputs
 
 DEFAULT_READ_GROUP = "@RG\tID:RG-default\tSM:sample"
@@ -166,6 +170,18 @@ def classify_interleaved(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.classify_interleaved(inp.reads, inp.run_sheet)
 
 
+def attach_qualities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FASTA reads joined with their numeric qualities."""
+    inp = Inputs(spark, data_dir)
+    return join_qualities(inp.table("fasta_read_lines"), inp.table("fasta_qual_lines"))
+
+
+def merge_overlapping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mates of the paired files merged into one read where they overlap."""
+    inp = Inputs(spark, data_dir)
+    return M.merge_overlapping_pairs(R.pair_mate_files(inp.reads, inp.run_sheet)[0])
+
+
 def _units(inp: Inputs) -> DataFrame:
     pairs = R.pair_mate_files(inp.reads, inp.run_sheet)[0]
     inter = R.classify_interleaved(inp.reads, inp.run_sheet)
@@ -269,6 +285,29 @@ def bin_reads_by_gene(spark, data_dir):
     return ALT.bin_reads_by_gene(inp.sam, inp.alt.alt_map)
 
 
+def genome_depth(spark, data_dir):
+    """Stretches of equal read depth."""
+    return C.genome_depth(Inputs(spark, data_dir).sam)
+
+
+def variant_sites(spark, data_dir):
+    """Genome positions where reads differ from the genome."""
+    inp = Inputs(spark, data_dir)
+    return C.variant_sites(inp.sam, inp.genome.tiles)
+
+
+def regroup_alt_hits(spark, data_dir):
+    """Rows of the ALT-aware run with regrouped hits, new qualities and added ALT rows."""
+    inp = Inputs(spark, data_dir)
+    return AC.regroup_alt_hits(inp.table("alt_records"), inp.alt.alt_map)
+
+
+def correct_alt_alignments(spark, data_dir):
+    """Rows of the ALT-aware run after the whole correction."""
+    inp = Inputs(spark, data_dir)
+    return AC.correct_alt_alignments(inp.table("alt_records"), inp.alt.alt_map)
+
+
 def primary_exons(spark, data_dir):
     return T.primary_exons(Inputs(spark, data_dir).exons)
 
@@ -446,6 +485,31 @@ def perfect_alleles(spark, data_dir):
     return T.perfect_alleles(hits, T.primary_exons(Inputs(spark, data_dir).exons))
 
 
+def _genotype_scores(exons, contigs):
+    from .align import AlignOptions, align_hits
+    hits = cut_lineage(T.align_contigs_to_exons(exons, contigs, align_hits, AlignOptions()))
+    return T.score_genotypes(hits, T.primary_exons(exons))
+
+
+def score_genotypes(spark, data_dir):
+    """Edits that each allele pair leaves unexplained on the contigs of each sample."""
+    inp = Inputs(spark, data_dir)
+    return _genotype_scores(inp.exons, inp.table("sample_contigs"))
+
+
+def rank_genotypes(spark, data_dir):
+    """Likely genotypes of each sample and gene, best first."""
+    return T.rank_genotypes(score_genotypes(spark, data_dir))
+
+
+def type_hla_genotypes(spark, data_dir):
+    """The best genotype of each sample and gene, from contigs that belong to the typed genes."""
+    inp = Inputs(spark, data_dir)
+    chosen = cut_lineage(select_typing_contigs(spark, data_dir).select("contig_id").distinct())
+    contigs = inp.table("sample_contigs").join(chosen, "contig_id", "left_semi")
+    return T.rank_genotypes(_genotype_scores(inp.exons, contigs)).filter("rank = 1").drop("rank")
+
+
 # Aligner presets ---------------------------------------------------------------
 
 def _long_reads(inp: Inputs) -> DataFrame:
