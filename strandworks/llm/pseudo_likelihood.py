@@ -2,7 +2,9 @@
 
 The network sees the WINDOW words before and after a masked word, adds what each says at its place,
 and predicts the word in two steps: its class, then the word within the class. The vocabulary holds
-the most frequent words of the whole corpus; all others are one word, "unknown". Every task trains a
+the most frequent words of the whole corpus and grows with it. The network predicts any other word as
+"unknown", and a model of the spelling of all such words in the corpus then predicts its characters, so
+that a rare word costs more than a frequent one, and gibberish more than a rare word. Every task trains a
 copy of the network on all documents of its partition, from the same start, and the copies are
 averaged by their numbers of words, in groups of bounded size. A document's score is the sum of its
 words' conditional log-probabilities.
@@ -10,6 +12,7 @@ words' conditional log-probabilities.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,27 +23,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandworks.llm.tables import Workspace
-from strandworks.llm.words import Words, by_size
+from strandworks.llm.words import FOLD, Words, by_size
 
-WINDOW, HIDDEN, CLASSES, PER_CLASS = 2, 16, 32, 32
-UNKNOWN, EDGE = 0, CLASSES * PER_CLASS
+WINDOW, HIDDEN = 2, 16
+#: The smallest network has EDGE ids in as many classes as each class has words.
+UNKNOWN, EDGE = 0, 32 * 32
+#: The vocabulary has (different words of the corpus) ** GROWTH words, or EDGE - 1 if that is more.
+GROWTH = 2 / 3
 BATCH, SCORED_AT_ONCE = 8_192, 32_768
-COPIES_AT_ONCE = 64
+#: Networks are averaged in groups of about so many bytes.
+AVERAGED_BYTES = 64 << 20
+
+#: Signs of a spelling: 0 is a word's edge, the others are the bytes of words.
+SIGN = np.searchsorted(np.unique(FOLD), FOLD).astype(np.int64)
+SIGNS = int(SIGN.max()) + 1
+
+
+class Spelling:
+    """Log-probability of each byte of a word, and of its end, after the two bytes before it."""
+
+    def __init__(self, counts: np.ndarray, prior: float = 5.0):
+        """counts: of every three signs in a row. Rare ones lean on the last two signs, and these on the last."""
+        three = counts.reshape(SIGNS, SIGNS, SIGNS).astype(np.float64)
+        two = three.sum(axis=0)
+        one = (two.sum(axis=0) + 1) / (two.sum() + SIGNS)
+        pairs = (two + prior * one) / (two.sum(axis=1, keepdims=True) + prior)
+        self.logs = np.log((three + prior * pairs) / (three.sum(axis=2, keepdims=True) + prior)).astype(np.float32).ravel()
+
+    @staticmethod
+    def triples(words: Words) -> np.ndarray:
+        """Number of the three signs that end at each byte; nothing before a word's start counts."""
+        signs = np.concatenate(([0, 0], SIGN[words.folded]))
+        return (np.where(signs[1:-1] == 0, 0, signs[:-2]) * SIGNS + signs[1:-1]) * SIGNS + signs[2:]
+
+    def score(self, words: Words) -> np.ndarray:
+        """Log-probability of every word's spelling."""
+        sums = np.concatenate(([0.0], np.cumsum(self.logs[self.triples(words)], dtype=np.float64)))
+        return sums[words.ends + 1] - sums[words.starts]
 
 
 class Network:
     """Weights: `sides` (what a word says at each place), `classes` and `words` (outputs), with biases."""
 
     def __init__(self, vocabulary: np.ndarray, counts: np.ndarray, seed: int = 3):
-        """vocabulary: hashes of the words from id 1 on; counts: of every id, the start of the biases."""
+        """vocabulary: hashes of the words from id 1 on; counts: of every id, a square number of them, the start of the biases."""
         rng = np.random.default_rng(seed)
         self.order = np.argsort(vocabulary)
         self.vocabulary = vocabulary[self.order]
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        logs = np.log(counts + 1.0).reshape(CLASSES, PER_CLASS)
+        #: Classes, and words in each; the id behind the last word stands for what is beyond a text's ends.
+        self.side, self.edge = math.isqrt(len(counts)), len(counts)
+        self.spelling: Spelling | None = None
+        logs = np.log(counts + 1.0).reshape(self.side, self.side)
         total = np.log(np.exp(logs).sum(axis=1))
-        self.weights = [draw(2 * WINDOW, EDGE + 1, HIDDEN), draw(HIDDEN, CLASSES), (total - total.max()).astype(np.float32),
-                        draw(CLASSES, HIDDEN, PER_CLASS), (logs - total[:, None]).astype(np.float32)]
+        self.weights = [draw(2 * WINDOW, self.edge + 1, HIDDEN), draw(HIDDEN, self.side), (total - total.max()).astype(np.float32),
+                        draw(self.side, HIDDEN, self.side), (logs - total[:, None]).astype(np.float32)]
         self.steps = [np.full_like(w, 1e-3) for w in self.weights]
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
@@ -50,30 +87,30 @@ class Network:
         return np.where(self.vocabulary[at] == hashes, self.order[at] + 1, UNKNOWN)
 
     def contexts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """(2 * WINDOW, words) ids around each word, EDGE beyond the text's ends, and the words' ids."""
+        """(2 * WINDOW, words) ids around each word, `edge` beyond the text's ends, and the words' ids."""
         ids = self.ids(words.hash)
-        padded, text = np.full(len(ids) + 2 * WINDOW, EDGE), np.full(len(ids) + 2 * WINDOW, -1)
+        padded, text = np.full(len(ids) + 2 * WINDOW, self.edge), np.full(len(ids) + 2 * WINDOW, -1)
         padded[WINDOW:-WINDOW], text[WINDOW:-WINDOW] = ids, words.text
         shifts = [s for s in range(2 * WINDOW + 1) if s != WINDOW]
-        return np.stack([np.where(text[s:s + len(ids)] == words.text, padded[s:s + len(ids)], EDGE) for s in shifts]), ids
+        return np.stack([np.where(text[s:s + len(ids)] == words.text, padded[s:s + len(ids)], self.edge) for s in shifts]), ids
 
     def batch(self, around: np.ndarray, ids: np.ndarray, learn: float = 0.0) -> np.ndarray:
         """Conditional log-probability of each word; with learn, also one step of Adagrad."""
         sides, by_class, class_bias, by_word, word_bias = self.weights
-        order = np.argsort((ids // PER_CLASS).astype(np.uint8), kind="stable")  # words of a class are neighbours
+        order = np.argsort((ids // self.side).astype(np.uint16), kind="stable")  # words of a class are neighbours
         around = around.take(order, axis=1)
-        kind, word = np.divmod(ids.take(order), PER_CLASS)
+        kind, word = np.divmod(ids.take(order), self.side)
         hidden = np.ascontiguousarray(np.tanh(sum(sides[k].take(a, axis=0) for k, a in enumerate(around))).T)  # a column for each word
         columns = np.arange(len(ids))
         first = _log_softmax(by_class.T @ hidden + class_bias[:, None])
         logs = first[kind, columns]
         if learn:
-            gradients = [np.zeros_like(w) for w in self.weights]
+            gradients = [None, *(np.zeros_like(w) for w in self.weights[1:])]
             np.exp(first, out=first)
             first[kind, columns] -= 1
             back = by_class @ first
             gradients[1], gradients[2] = hidden @ first.T, first.sum(axis=1)
-        edges = np.searchsorted(kind, np.arange(CLASSES + 1))
+        edges = np.searchsorted(kind, np.arange(self.side + 1))
         for c in np.flatnonzero(np.diff(edges)):
             own = slice(edges[c], edges[c + 1])
             inside = hidden[:, own]
@@ -88,9 +125,12 @@ class Network:
             back *= 1 - hidden * hidden
             back = np.ascontiguousarray(back.T).ravel()
             for k, a in enumerate(around):
-                cells = (a[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-                gradients[0][k] = np.bincount(cells, back, (EDGE + 1) * HIDDEN).reshape(-1, HIDDEN)
-            for weight, step, gradient in zip(self.weights, self.steps, gradients):
+                rows, at = np.unique(a, return_inverse=True)  # the others don't change
+                cells = (at[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+                gradient = np.bincount(cells, back, len(rows) * HIDDEN).reshape(-1, HIDDEN) / len(ids)
+                self.steps[0][k, rows] += gradient * gradient
+                sides[k, rows] -= learn * gradient / np.sqrt(self.steps[0][k, rows])
+            for weight, step, gradient in zip(self.weights[1:], self.steps[1:], gradients[1:]):
                 gradient /= len(ids)
                 step += gradient * gradient
                 weight -= learn * gradient / np.sqrt(step)
@@ -122,14 +162,53 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the vocabulary, most frequent first, and the counts of "unknown" and of these words.
+
+    Words with the same count are all in or all out.
+    """
+    levels = sorted(((r.n, r.words) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True)
+    room = max(EDGE - 1, int(sum(words for _, words in levels) ** GROWTH))
+    least, held = 1 << 62, 0
+    for n, words in levels:
+        held += words
+        if held > room:
+            break
+        least = n
+    top = sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word))
+    known = np.array([r.n for r in top], float)
+    return np.array([r.word for r in top], np.int64).view(np.uint64), np.concatenate(([sum(n * words for n, words in levels) - known.sum()], known))
+
+
+def learn_spelling(docs: DataFrame, network: Network) -> Spelling:
+    """Spelling of all words of all documents that aren't in the network's vocabulary."""
+    shared = docs.sparkSession.sparkContext.broadcast(network.vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SIGNS ** 3, np.int64)
+        for batch in by_size(batches, 0):
+            words = Words(batch.column(0).to_pylist())
+            rare = ~np.isin(words.hash, shared.value)
+            change = np.zeros(len(words.folded) + 1, np.int8)
+            change[words.starts[rare]] += 1
+            change[words.ends[rare] + 1] -= 1
+            total += np.bincount(Spelling.triples(words)[np.cumsum(change[:-1], dtype=np.int8) > 0], minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["signs", "n"])
+
+    rows = docs.select("text").mapInArrow(run, "signs long, n long").groupBy("signs").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SIGNS ** 3)
+    counts[rows.column("signs").to_numpy()] = rows.column("n").to_numpy()
+    return Spelling(counts)
+
+
 def train_network(docs: DataFrame, rate: float = 0.05) -> Network:
-    """Train on every word of every document; the result has a fixed size, whatever the corpus has."""
+    """Train on every word of every document."""
     space = Workspace(docs.sparkSession)
-    counts = space.save(count_words(docs), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(EDGE - 1).collect()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = np.array([r.n for r in top], float)
-    start = Network(np.array([r.word for r in top], np.int64).view(np.uint64), np.concatenate(([total - known.sum()], known, np.zeros(EDGE - 1 - len(top)))))
+    vocabulary, known = frequent_words(space.save(count_words(docs), "word-counts"))
+    side = max(math.isqrt(EDGE), math.isqrt(len(known) - 1) + 1)
+    start = Network(vocabulary, np.concatenate((known, np.zeros(side * side - len(known)))))
+    at_once = max(2, AVERAGED_BYTES // start.flat().nbytes)
     shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,14 +229,15 @@ def train_network(docs: DataFrame, rate: float = 0.05) -> Network:
     def average(copies: pd.DataFrame) -> pd.DataFrame:
         seen = copies["seen"].to_numpy()
         mean = sum(w * (n / seen.sum()) for w, n in zip(copies["weights"], seen))
-        return pd.DataFrame({"part": [int(copies["part"].min()) // COPIES_AT_ONCE], "seen": [seen.sum()], "weights": [mean]})
+        return pd.DataFrame({"part": [int(copies["part"].min()) // at_once], "seen": [seen.sum()], "weights": [mean]})
 
     schema = "part long, seen long, weights array<float>"
     copies = space.save(docs.select("text").mapInArrow(run, schema), "networks")
     while copies.count() > 1:
-        copies = space.save(copies.groupBy(F.expr(f"part div {COPIES_AT_ONCE}")).applyInPandas(average, schema), "networks")
+        copies = space.save(copies.groupBy(F.expr(f"part div {at_once}")).applyInPandas(average, schema), "networks")
     if (last := copies.first()) is not None:
         start.load(np.array(last.weights))
+        start.spelling = learn_spelling(docs, start)
     return start
 
 
@@ -173,6 +253,8 @@ def score_documents(docs: DataFrame, network: Network) -> DataFrame:
             words = Words(batch.column(1).to_pylist())
             around, ids = shared.value.contexts(words)
             logs = np.concatenate([np.zeros(0), *(shared.value.batch(around[:, at:at + SCORED_AT_ONCE], ids[at:at + SCORED_AT_ONCE]) for at in range(0, len(ids), SCORED_AT_ONCE))])
+            if len(ids):
+                logs += np.where(ids == UNKNOWN, shared.value.spelling.score(words), 0)
             sums = np.bincount(words.text, logs, len(words.counts))
             mean = sums / np.maximum(words.counts, 1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums), pa.array(words.counts), pa.array(mean, mask=words.counts == 0)],

@@ -46,7 +46,7 @@ class Words:
     """The words of a list of texts (null: none), with a 64-bit hash each.
 
     text: index of the text that holds the word; hash: polynomial hash of the folded bytes;
-    counts: words of each text.
+    counts: words of each text; folded: all texts' bytes as in FOLD, where a word is starts to ends.
     """
 
     def __init__(self, texts: list[str | None]):
@@ -59,6 +59,7 @@ class Words:
         self.text = np.searchsorted(text_ends, self.starts, side="right")
         self.counts = np.bincount(self.text, minlength=len(texts))
         self.hash = self._hashes(buffer)
+        self.folded = buffer
 
     def _hashes(self, buffer: np.ndarray) -> np.ndarray:
         """Sum of byte * BASE**(place in the word), from running sums over blocks of the buffer."""

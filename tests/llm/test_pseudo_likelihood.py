@@ -61,5 +61,28 @@ def test_order_matters(spark):
     assert [(got[i].n_words, got[i].log_likelihood, got[i].score) for i in (100, 101, 102)] == [(0, 0, None)] * 3
 
 
+def test_rare_words_are_predicted_by_their_spelling(spark):
+    """Made-up rare words: new ones of known syllables score above random letters, and repeated ones above both."""
+    rng = random.Random(4)
+    syllables = [a + b for a in "bdklmnrst" for b in "aeiou"]
+    word = lambda: "".join(rng.choice(syllables) for _ in range(4))
+    often = [word() for _ in range(p.EDGE + 500)]
+    docs = [(i, " ".join([word() for _ in range(300)] + often)) for i in range(200)]
+    network = p.train_network(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    assert len(network.vocabulary) >= len(often)
+    noise = lambda: "".join(rng.choice("bcdfghjklmnpqrstvwxzaeiou") for _ in range(8))
+    held = [(0, " ".join(often[-50:])), (1, " ".join(word() for _ in range(50))), (2, " ".join(noise() for _ in range(50)))]
+    got = {r.doc_id: r.score for r in p.score_documents(spark.createDataFrame(held, "doc_id long, text string"), network).collect()}
+    assert got[0] > got[1] + 2 and got[1] > got[2] + 5
+
+
+def test_spelling_sums_to_one():
+    counts = np.random.default_rng(1).integers(0, 3, p.SIGNS ** 3)
+    assert np.allclose(np.exp(p.Spelling(counts).logs.reshape(-1, p.SIGNS)).sum(axis=1), 1, atol=1e-3)
+    words = Words(["ab", None, "zz AB ab"])
+    scores = p.Spelling(counts).score(words)
+    assert np.allclose(scores[[0, 2, 3]], scores[0]) and scores[1] != scores[0]
+
+
 def test_empty_table(spark):
     assert p.pseudo_likelihood(spark.createDataFrame([], "doc_id long, text string")).collect() == []
