@@ -9,8 +9,7 @@ from dataclasses import dataclass
 import xxhash
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|\b(hidden)\b""", re.I)
-NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -24,11 +23,16 @@ SPACES = {"br", "td", "th", "wbr"}
 
 #: Elements that never belong to the main text.
 ASIDE = {"nav", "aside", "footer", "form", "menu", "dialog", "noscript", "template", "button", "select", "svg", "canvas", "object", "head"}
-#: Words in class names, ids and roles of what isn't main text.
+#: Class names, ids and roles of what isn't main text, in small letters and with hyphens.
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "banner", "nav", "navbar", "navigation", "menu",
                "breadcrumb", "breadcrumbs", "sidebar", "complementary", "footer", "contentinfo", "masthead", "cookie", "cookies", "consent", "gdpr", "notice",
                "notices", "alert", "popup", "modal", "newsletter", "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended",
-               "comment", "comments", "disqus", "respond", "replies", "search", "toolbar", "widget", "pagination", "skip"}
+               "comment", "comments", "disqus", "respond", "replies", "search", "toolbar", "widget", "pagination", "skip",
+               "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "adsbygoogle", "comment-list", "comments-area", "comments-section", "cookie-banner",
+               "cookie-bar", "cookie-consent", "cookie-notice", "footer-menu", "footer-nav", "left-sidebar", "main-menu", "main-nav", "main-navigation", "nav-bar",
+               "nav-menu", "newsletter-form", "newsletter-signup", "page-footer", "related-articles", "related-posts", "right-sidebar", "search-box", "search-form",
+               "share-bar", "share-button", "share-buttons", "side-bar", "site-footer", "site-nav", "site-navigation", "skip-link", "social-icons", "social-links",
+               "social-share", "sponsored-content", "top-menu", "top-nav"}
 MAIN, MAIN_NAMES = {"article", "main"}, {"main", "articleBody"}
 
 
@@ -38,21 +42,21 @@ class Element:
     path: str
     aside: bool
     main: bool
+    named: int  # the innermost element around it, or itself, whose name says that it isn't main text; 0: none
     children: list[str]
 
 
 def _attributes(text: str) -> tuple[str, set[str], bool]:
-    """Style suffix for the path, words in the names, and whether the element is the main part."""
+    """Style suffix for the path, the element's names, and whether it is the main part."""
     names, words, main = [], set(), False
-    for kind, value, hidden in ATTRIBUTE.findall(text):
-        if hidden:
+    for kind, value in ATTRIBUTE.findall(text):
+        kind, value = kind.lower(), value.strip("\"'")
+        if kind == "hidden":
             words.add("modal")
-            continue
-        value = value.strip("\"'")
-        main |= kind.lower() in ("role", "itemprop") and value in MAIN_NAMES
-        if kind.lower() != "itemprop":
-            words.update(w.lower() for w in NAME_PARTS.findall(value))
-        if kind.lower() == "class":
+        main |= kind in ("role", "itemprop") and value in MAIN_NAMES
+        if kind in ("class", "id", "role"):
+            words.update(value.lower().replace("_", "-").split())
+        if kind == "class":
             names += [re.sub(r"\d+", "", n) for n in value.split()]
     return "".join(f".{n}" for n in sorted(set(names))), words, main
 
@@ -61,16 +65,18 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], list[tuple[str
     """Blocks (style path, text) of the main text in page order, and the elements' presentations.
 
     If the page has an article or a main part with text, only blocks in it count. A presentation is
-    the element's style path and a hash of its children's styles.
+    the element's style path and a hash of its children's styles. Elements whose names say that they
+    aren't main text are left out, unless they hold several blocks and most of the page's text.
     """
-    root = Element("", "", False, False, [])
+    root = Element("", "", False, False, 0, [])
+    around = [0]  # for each element with such a name, the next one around it
     stack, parts, blocks, styles, at = [root], [], [], [], 0
     page = page or ""
 
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text and not stack[-1].aside:
-            blocks.append((stack[-1].path, text, stack[-1].main))
+            blocks.append((stack[-1].path, text, stack[-1].main, stack[-1].named))
         parts.clear()
 
     def pop(to: int) -> None:
@@ -119,12 +125,36 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], list[tuple[str
                     break
         above = stack[-1]
         main = above.main or main or tag in MAIN
-        aside = above.aside or tag in ASIDE or (tag == "header" and not main) or bool(words & ASIDE_NAMES and tag not in ("html", "body", "article", "main"))
+        aside = above.aside or tag in ASIDE or (tag == "header" and not main)
+        named = above.named
+        if words & ASIDE_NAMES and tag not in ("html", "body", "article", "main"):
+            if tag in INLINE:
+                aside = True
+            else:
+                around.append(named)
+                named = len(around) - 1
         above.children.append(tag + style)
-        stack.append(Element(tag, f"{above.path}/{tag}{style}", aside, main, []))
+        stack.append(Element(tag, f"{above.path}/{tag}{style}", aside, main, named, []))
     if not stack[-1].aside:
         parts.append(html.unescape(page[at:]))
     pop(1)
     close()
-    inside = any(main for *_, main in blocks)
-    return [(path, text) for path, text, main in blocks if main or not inside], styles
+    keeps = _largest(around, [(named, len(text)) for _, text, _, named in blocks])
+    blocks = [b for b in blocks if keeps[b[3]]]
+    inside = any(main for _, _, main, _ in blocks)
+    return [(path, text) for path, text, main, _ in blocks if main or not inside], styles
+
+
+def _largest(around: list[int], blocks: list[tuple[int, int]]) -> list[bool]:
+    """Whether each element, and all in `around` it, has several blocks and over half of the text."""
+    size, count = [0] * len(around), [0] * len(around)
+    for at, length in blocks:
+        size[at] += length
+        count[at] += 1
+    for at in range(len(around) - 1, 0, -1):
+        size[around[at]] += size[at]
+        count[around[at]] += count[at]
+    keeps = [True]
+    for at in range(1, len(around)):
+        keeps.append(keeps[around[at]] and count[at] > 1 and 2 * size[at] > size[0])
+    return keeps

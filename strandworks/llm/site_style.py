@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree whose nodes are style paths. A node whose text repeats
 from page to page, and whose children look the same everywhere, has low entropy and so a low
 importance; such branches are templates and are cut from every page. Elements that say what they are,
-such as menus, footers, adverts or comments, go before that, whatever they hold.
+such as menus, footers, adverts or comments, go before that; one that only has such a class name or
+id stays for the tree to judge if it holds most of its page's text.
 (After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining".)
 """
 

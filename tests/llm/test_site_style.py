@@ -20,6 +20,18 @@ def test_blocks():
     assert [text_of(x) for x in (None, "", "plain &lt; text", "<p>cut <a href='x", "<div>a</div>b<script>x")] == ["", "", "plain < text", "cut <a href='x", "a\nb"]
 
 
+def test_names_count_as_a_whole():
+    for names in ('class="content no-sidebar"', 'class="post has-comments"', 'style="overflow:hidden"', 'aria-hidden="false"', 'data-id="menu"'):
+        assert text_of(f"<div {names}><p>Text</p></div><p>A longer text beside it</p>") == "Text\nA longer text beside it", names
+    for names in ("hidden", 'hidden=""', 'class="x sidebar"', "id=Cookie_Notice", 'role="navigation"'):
+        assert text_of(f"<div {names}><p>Text</p></div><p>A longer text beside it</p>") == "A longer text beside it", names
+
+
+def test_names_do_not_remove_most_of_a_page():
+    page = "<div class='widget'><h1>Title</h1><p>The text of the page</p><div class='share'>Share</div></div><div class='ad'>Buy</div><p>End</p>"
+    assert text_of(page) == "Title\nThe text of the page\nEnd"
+
+
 def test_site_tree(spark):
     page = lambda i: (f"<html><body><div class='x1'>About this site</div><div class='box'><p>words {i} {i * 7}</p>" + "<p>more</p>" * (i % 3)
                       + f"<p>{i * i} end</p></div><div><b>Contact us</b></div></body></html>")
