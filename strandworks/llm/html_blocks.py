@@ -64,9 +64,9 @@ def _attributes(text: str) -> tuple[str, set[str], bool]:
 def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], list[tuple[str, int]]]:
     """Blocks (style path, text) of the main text in page order, and the elements' presentations.
 
-    If the page has an article or a main part with text, only blocks in it count. A presentation is
-    the element's style path and a hash of its children's styles. Elements whose names say that they
-    aren't main text are left out, unless they hold several blocks and most of the page's text.
+    A presentation is the element's style path and a hash of its children's styles. Elements whose names
+    say that they aren't main text are left out, unless they hold several blocks and most of the page's
+    text. Text beside an article or a main part counts as well, as that may be no more than a teaser.
     """
     root = Element("", "", False, False, 0, [])
     around = [0]  # for each element with such a name, the next one around it
@@ -76,7 +76,7 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], list[tuple[str
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text and not stack[-1].aside:
-            blocks.append((stack[-1].path, text, stack[-1].main, stack[-1].named))
+            blocks.append((stack[-1].path, text, stack[-1].named))
         parts.clear()
 
     def pop(to: int) -> None:
@@ -139,10 +139,8 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], list[tuple[str
         parts.append(html.unescape(page[at:]))
     pop(1)
     close()
-    keeps = _largest(around, [(named, len(text)) for _, text, _, named in blocks])
-    blocks = [b for b in blocks if keeps[b[3]]]
-    inside = any(main for _, _, main, _ in blocks)
-    return [(path, text) for path, text, main, _ in blocks if main or not inside], styles
+    keeps = _largest(around, [(named, len(text)) for _, text, named in blocks])
+    return [(path, text) for path, text, named in blocks if keeps[named]], styles
 
 
 def _largest(around: list[int], blocks: list[tuple[int, int]]) -> list[bool]:

@@ -32,6 +32,10 @@ def test_names_do_not_remove_most_of_a_page():
     assert text_of(page) == "Title\nThe text of the page\nEnd"
 
 
+def test_text_beside_an_article_stays():
+    assert text_of('<div id="content"><p>The text</p></div><article class="card">Teaser</article>') == "The text\nTeaser"
+
+
 def test_site_tree(spark):
     page = lambda i: (f"<html><body><div class='x1'>About this site</div><div class='box'><p>words {i} {i * 7}</p>" + "<p>more</p>" * (i % 3)
                       + f"<p>{i * i} end</p></div><div><b>Contact us</b></div></body></html>")
