@@ -161,21 +161,22 @@ MATCH = pa.struct([("item_id", pa.string()), ("first_word", pa.int64()), ("n_wor
 
 
 def _scan(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
+    """Hits of one block of the benchmark; docs has _row, doc_id and text."""
     index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = index.value
-        for batch in by_size(batches, 1):
-            counts, spans, found, longest = find_passages(batch.column(1).to_pylist(), own)
+        for batch in by_size(batches, 2):
+            counts, spans, found, longest = find_passages(batch.column(2).to_pylist(), own)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(counts, pa.int64()),
+                batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
                 pa.array([[{"first_word": a, "n_words": n} for a, n in s] for s in spans], pa.list_(SPAN)),
                 pa.array([sorted({own.ids[i] for i in f} - {None}) for f in found], pa.list_(pa.string())),
                 pa.array([m and {"item_id": own.ids[m[1]], "first_word": m[2], "n_words": m[0]} for m in longest], MATCH),
-            ], ["doc_id", "n_words", "spans", "items", "longest"])
+            ], ["_row", "doc_id", "n_words", "spans", "items", "longest"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_words long, spans array<struct<first_word: long, n_words: long>>, items array<string>,"
+    return docs.select("_row", "doc_id", "text").mapInArrow(
+        run, "_row long, doc_id long, n_words long, spans array<struct<first_word: long, n_words: long>>, items array<string>,"
              " longest struct<item_id: string, first_word: long, n_words: long>")
 
 
@@ -195,7 +196,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13)
 
     Both texts are compared as words: digits, letters with A-Z as a-z, and characters beyond ASCII.
     A window is `window` words in a row of one benchmark text, or the whole text if it is shorter.
-    Returns one row per document: doc_id, n_words, spans (the stretches of words inside any window's
+    Returns one row per row of docs, also where ids are null or repeated: doc_id, n_words, spans (the stretches of words inside any window's
     occurrence), items (ids, as sorted strings, of the benchmark texts with such a window) and longest
     (the longest verbatim match: its item, first word and length; null without one).
 
@@ -203,15 +204,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     rows without item_id count for spans but aren't listed. Rows with one item_id are one item.
     """
     limit_batches(docs.sparkSession)
+    docs = docs.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) > BLOCK_BYTES:
+        docs = Workspace(docs.sparkSession).save(docs, "numbered-documents")  # every pass must see the same numbers
     scans = [_scan(docs, block, window) for block in _blocks(benchmark)]
     if len(scans) == 1:
-        return scans[0]
+        return scans[0].drop("_row")
     rows = scans[0]
     for more in scans[1:]:
         rows = rows.unionByName(more)
-    merged = rows.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.max_by("longest", "longest.n_words").alias("longest"))
+    merged = rows.groupBy("_row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.max_by("longest", "longest.n_words").alias("longest")).drop("_row")
     return merged.withColumn("spans", F.expr("""
         aggregate(spans, cast(array() as array<struct<first_word: bigint, n_words: bigint>>), (done, s) ->
           case when size(done) > 0 and s.first_word <= element_at(done, -1).first_word + element_at(done, -1).n_words

@@ -61,6 +61,16 @@ def test_equals_brute_force(spark, monkeypatch, block_bytes):
         assert sum(s.n_words for s in r.spans) == hit
 
 
+@pytest.mark.parametrize("block_bytes", [c.BLOCK_BYTES, 200])
+def test_rows_with_null_or_repeated_ids_stay_apart(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(c, "BLOCK_BYTES", block_bytes)
+    docs, items = sample_texts()
+    rows = [(None if i % 3 == 0 else i % 3, text) for i, text in enumerate(docs)]
+    found = c.contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in found.collect())
+    assert got == sorted((str(i), *brute(text, items)[:3]) for i, text in rows)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
