@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strandworks.llm.contamination import contamination
 from strandworks.llm.embedding_links import embedding_links
 from strandworks.llm.packing import pack_documents
+from strandworks.llm.phrases import mine_phrases
 from strandworks.llm.pseudo_likelihood import pseudo_likelihood
 from strandworks.llm.simhash import simhash_groups
 from strandworks.llm.site_lines import drop_site_lines
@@ -71,3 +72,8 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a network trained on all documents predicts the words of each from both sides."""
     return pseudo_likelihood(read_table(spark, data_dir, "documents"))
+
+
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language over all documents."""
+    return mine_phrases(read_table(spark, data_dir, "documents"), least=30, top=2000)
