@@ -62,26 +62,28 @@ def _wide(data: bytes, n: int, bits: int) -> np.ndarray:
 def pack(left: np.ndarray, right: np.ndarray, counts: np.ndarray, bits: int, shard_bits: int) -> bytes:
     """A filter of sorted permuted numbers that agree in their first shard_bits bits.
 
-    Holds the number of entries, of quotient bits and of counts over 255, the entries of each quotient, the
-    remainders' halves, a byte for each count, and the large counts in full.
+    Holds the number of entries, of quotient bits, of counts over 254, and of bytes that the entries of a
+    quotient need; the entries of each quotient, the remainders' halves, a byte for each count, and the
+    large counts in full.
     """
     n = len(left)
     q = min(max(n.bit_length() - 1, 0), bits - shard_bits)
     rest = bits - shard_bits - q
     quotient = (left >> np.uint64(rest)) & np.uint64(2**q - 1)
     large = counts[counts > 254]
-    head = np.array([n, q, len(large)], "<u4").tobytes()
-    runs = np.bincount(quotient.astype(np.int64), minlength=2**q).astype("<u4").tobytes()
-    return b"".join([head, runs, _narrow(left & np.uint64(2**rest - 1), rest), _narrow(right, bits),
+    runs = np.bincount(quotient.astype(np.int64), minlength=2**q)
+    width = (int(runs.max()).bit_length() + 7) // 8
+    head = np.array([n, q, len(large), width], "<u4").tobytes()
+    return b"".join([head, _narrow(runs, 8 * width), _narrow(left & np.uint64(2**rest - 1), rest), _narrow(right, bits),
                      np.minimum(counts, 255).astype(np.uint8).tobytes(), large.astype("<i8").tobytes()])
 
 
 def unpack(data: bytes, shard: int, bits: int, shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted permuted numbers of a filter, and their counts."""
-    n, q, n_large = (int(x) for x in np.frombuffer(data, "<u4", 3))
-    rest, at = bits - shard_bits - q, 12
-    runs = np.frombuffer(data, "<u4", 2**q, at)
-    at += 4 * 2**q
+    n, q, n_large, width = (int(x) for x in np.frombuffer(data, "<u4", 4))
+    rest, at = bits - shard_bits - q, 16
+    runs = _wide(data[at:], 2**q, 8 * width).astype(np.int64)
+    at += width * 2**q
     left = _wide(data[at:at + n * ((rest + 7) // 8)], n, rest)
     at += n * ((rest + 7) // 8)
     right = _wide(data[at:at + n * ((bits + 7) // 8)], n, bits)
