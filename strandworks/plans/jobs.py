@@ -632,15 +632,26 @@ def read_match_lengths(spark, data_dir):
     return S.read_match_lengths(cut_lineage(inp.reads.select("file", "rec_no", "seq")), cut_lineage(inp.genome.tiles))
 
 
+def _short_mates(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Short reads, and the pairs that some of them belong to."""
+    from .pairs import paired_units
+    reads = _short_reads(inp)
+    units = paired_units(R.pair_mate_files(inp.reads, inp.run_sheet)[0], R.classify_interleaved(inp.reads, inp.run_sheet), inp.run_sheet)
+    return reads, cut_lineage(units.join(reads.select("file", "rec_no"), ["file", "rec_no"], "left_semi"))
+
+
+def pair_edit_hits(spark, data_dir):
+    """Best whole-read placement of each mate in view of its partner, with pair-aware mapping quality."""
+    from .short import pair_short_hits
+    inp = Inputs(spark, data_dir)
+    reads, units = _short_mates(inp)
+    mates = reads.join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
+    return pair_short_hits(mates, units, cut_lineage(inp.genome.tiles), inp.genome.contigs)[1]
+
+
 def align_short_pairs(spark, data_dir):
-    """Mate pairs aligned end to end with the short-read scoring (match 1, mismatch 3, gap 5 + g,
-    no clipping) within the edit budget, then paired with insert-size statistics, mate rescue
-    and mate fields."""
-    from .pairs import align_pairs, paired_units
-    from .short import SHORT_OPTIONS, within_budget
+    """Short reads aligned end to end within their edit budget (SAM rows); mates are paired, and rescued
+    or moved to where their partner says."""
+    from .short import align_short_pairs as run
     inp = Inputs(spark, data_dir)
-    units = cut_lineage(paired_units(R.pair_mate_files(inp.reads, inp.run_sheet)[0],
-                                     R.classify_interleaved(inp.reads, inp.run_sheet), inp.run_sheet))
-    reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
-    return align_pairs(reads, units, cut_lineage(inp.genome.tiles), inp.genome.contigs, SHORT_OPTIONS,
-                       keep_hits=within_budget)
+    return run(*_short_mates(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs)
