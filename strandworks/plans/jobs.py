@@ -655,3 +655,19 @@ def align_short_pairs(spark, data_dir):
     from .short import align_short_pairs as run
     inp = Inputs(spark, data_dir)
     return run(*_short_mates(inp), cut_lineage(inp.genome.tiles), inp.genome.contigs)
+
+
+# Repeats ---------------------------------------------------------------------------
+
+def genome_self_match_lengths(spark, data_dir):
+    """Histogram over genome bases of the longest repeated text through each base (capped at 255)."""
+    from ..operators.self_matches import genome_self_match_lengths as run
+    return run(cut_lineage(Inputs(spark, data_dir).genome.tiles))
+
+
+def reseed_smems(spark, data_dir):
+    """Shorter, more frequent seeds inside the reads' long matches and along the reads."""
+    from ..operators.reseeding import reseed_smems as run
+    inp = Inputs(spark, data_dir)
+    matches = cut_lineage(S.exact_matches(inp.reads, S.build_seed_index(cut_lineage(inp.genome.tiles))[0]))
+    return run(matches, S.find_smems(matches, max_loci=0))
