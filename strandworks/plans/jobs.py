@@ -2,7 +2,9 @@
 
 These wire the loaders of `inputs` to the operators, with the defaults a
 user of the command-line aligner would get. They are what a scheduler or a
-notebook calls; every one reads the whole tables of the folder.
+notebook calls; every one reads the whole tables of the folder. Jobs with
+an `out` argument also write their tables or files below that folder, or
+below a new one in the checkpoint folder if it is left out.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from ..operators import reads as R
 from ..operators import seeds as S
 from ..operators import typing as T
 from ..session import cut_lineage, scratch_path
+from ..sources.files import write_text_files
 from ..sources import ingest as ING
 from ..sources import sam as SAM
 from ..sources.qualities import attach_qualities as join_qualities
@@ -30,17 +33,35 @@ from .inputs import Inputs
 DEFAULT_READ_GROUP = "@RG\tID:RG-default\tSM:sample"
 
 
+def _folder(spark: SparkSession, out: str | None, name: str) -> str:
+    return f"{out.rstrip('/')}/{name}" if out else scratch_path(spark, name)
+
+
+def _table(rows: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Write rows as a table of that name and read it back."""
+    path = _folder(rows.sparkSession, out, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # Sources ---------------------------------------------------------------
 
-def load_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete FASTQ records of every file, keyed by (file, rec_no)."""
-    r = Inputs(spark, data_dir).fastq.records
-    return r.select("file", "rec_no", "name", "comment", "seq", "qual")
+def load_fastq(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Complete FASTQ records of every file, keyed by (file, rec_no).
 
+    Incomplete ones go to the table incomplete-records, with a reason; records-per-file counts both.
+    """
+    load = Inputs(spark, data_dir).fastq
+    rejects = _table(load.rejects, out, "incomplete-records")
+    kept = load.records.groupBy("file").agg(F.count(F.lit(1)).alias("kept"))
+    counts = kept.join(rejects.groupBy("file").agg(F.count(F.lit(1)).alias("rejected")), "file", "full")
+    _table(counts.na.fill(0), out, "records-per-file")
+    return load.records.select("file", "rec_no", "name", "comment", "seq", "qual")
 
-def load_fasta_genome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genome tiles of 10,000 bases."""
-    return Inputs(spark, data_dir).genome.tiles
+
+def load_fasta_genome(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Genome tiles of 10,000 bases, written as the table genome."""
+    return _table(Inputs(spark, data_dir).genome.tiles, out, "genome")
 
 
 def load_sam_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +69,11 @@ def load_sam_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).sam
 
 
-def load_alt_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ALT contig."""
-    return Inputs(spark, data_dir).alt.alt_map
+def load_alt_map(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One row per ALT contig; malformed lines go to the table malformed-lines."""
+    load = Inputs(spark, data_dir).alt
+    _table(load.rejects, out, "malformed-lines")
+    return load.alt_map
 
 
 def load_gene_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,40 +95,54 @@ def ingest_fastq_incremental(spark: SparkSession, data_dir: str, table_dir: str
 
 
 def write_sam_shards(spark: SparkSession, data_dir: str, n_shards: int = 4,
-                     rg_line: str = DEFAULT_READ_GROUP) -> DataFrame:
-    """Lines of n self-contained SAM shards."""
+                     rg_line: str = DEFAULT_READ_GROUP, out: str | None = None) -> DataFrame:
+    """Lines of n self-contained SAM shards, written to sam-shards/<shard>.sam."""
     inp = Inputs(spark, data_dir)
-    return SAM.sam_shard_lines(inp.table("sam_records"), inp.genome.contigs, inp.alt.alt_map, n_shards, rg_line)
+    lines = cut_lineage(SAM.sam_shard_lines(inp.table("sam_records"), inp.genome.contigs, inp.alt.alt_map, n_shards, rg_line))
+    write_text_files(lines, _folder(spark, out, "sam-shards"), F.concat(F.col("shard").cast("string"), F.lit(".sam")), "line_no")
+    return lines
 
 
-def merge_sam_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of one merged SAM text."""
+def merge_sam_shards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Lines of one merged SAM text, written to merged-sam/all.sam."""
     inp = Inputs(spark, data_dir)
-    return SAM.merged_sam_lines(inp.table("sam_records"), inp.genome.contigs, inp.alt.alt_map)
+    lines = cut_lineage(SAM.merged_sam_lines(inp.table("sam_records"), inp.genome.contigs, inp.alt.alt_map))
+    write_text_files(lines, _folder(spark, out, "merged-sam"), F.lit("all.sam"), "line_no")
+    return lines
 
 
-def write_fastq_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interleaved FASTQ lines per sample."""
+def write_fastq_reads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Interleaved FASTQ lines per sample, written to fastq-reads/<sample>.fastq."""
     inp = Inputs(spark, data_dir)
-    return R.write_fastq_reads(inp.records, _units(inp))
+    lines = cut_lineage(R.write_fastq_reads(inp.records, _units(inp)))
+    write_text_files(lines, _folder(spark, out, "fastq-reads"), _file_name("sample", ".fastq"), "line_no")
+    return lines
+
+
+def _file_name(column: str, ending: str) -> F.Column:
+    """A value as a file's name, with signs that have a meaning in paths encoded; null is _none."""
+    return F.concat(F.coalesce(F.url_encode(F.col(column).cast("string")), F.lit("_none")), F.lit(ending))
 
 
 # Genome ------------------------------------------------------------------
 
-def ambiguous_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of one non-ACGT character."""
-    return G.ambiguous_runs(Inputs(spark, data_dir).genome.tiles)
+def ambiguous_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Runs of one non-ACGT character, written as the table holes."""
+    return _table(G.ambiguous_runs(Inputs(spark, data_dir).genome.tiles), out, "holes")
 
 
-def contig_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contig lengths, offsets, ambiguity counts and ALT flags."""
+def contig_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Contig lengths, offsets, ambiguity counts and ALT flags, written as the table contigs."""
     inp = Inputs(spark, data_dir)
-    return G.contig_catalog(inp.genome, G.ambiguous_runs(inp.genome.tiles), inp.alt.alt_map)
+    return _table(G.contig_catalog(inp.genome, G.ambiguous_runs(inp.genome.tiles), inp.alt.alt_map), out, "contigs")
 
 
-def compose_genome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Primary, allele and decoy contigs without ALT contigs."""
-    return G.compose_genome(Inputs(spark, data_dir).genome).drop("rid")
+def compose_genome(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Primary, allele and decoy contigs without ALT contigs; their tiles are written as the table composed-genome."""
+    genome = Inputs(spark, data_dir).genome
+    composed = G.compose_genome(genome)
+    _table(G.composed_tiles(genome, composed), out, "composed-genome")
+    return composed.drop("rid")
 
 
 def fetch_region_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +157,11 @@ def count_ambiguous_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.count_ambiguous_bases(inp.sam, G.ambiguous_runs(inp.genome.tiles), inp.genome)
 
 
-def build_seed_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical 19-mer occurrences of the genome."""
-    return S.build_seed_index(Inputs(spark, data_dir).genome.tiles)[0]
+def build_seed_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Canonical 19-mer occurrences of the genome, written as the table seed-index; kmer-counts has how often each occurs."""
+    index = _table(S.build_seed_index(Inputs(spark, data_dir).genome.tiles)[0], out, "seed-index")
+    _table(index.groupBy("kmer").agg(F.count(F.lit(1)).alias("occ")), out, "kmer-counts")
+    return index
 
 
 def kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +181,12 @@ def normalize_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).reads.select("file", "rec_no", "name", "seq", "qual")
 
 
-def filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.filter_reads(Inputs(spark, data_dir).reads)
+def filter_reads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each read's rejection reason; rejected reads go to the table rejected-reads, their numbers to reads-per-reason."""
+    found = cut_lineage(R.filter_reads(Inputs(spark, data_dir).reads))
+    _table(found.filter("reason is not null"), out, "rejected-reads")
+    _table(found.groupBy("file", "reason").agg(F.count(F.lit(1)).alias("reads")), out, "reads-per-reason")
+    return found
 
 
 def extract_barcodes(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
@@ -152,17 +195,24 @@ def extract_barcodes(spark: SparkSession, data_dir: str, n: int = 8) -> DataFram
     return R.extract_barcodes(inp.reads, pairs, inp.run_sheet, n)
 
 
-def trim_quality_tails(spark: SparkSession, data_dir: str, q: int = 0) -> DataFrame:
-    return R.trim_quality_tails(Inputs(spark, data_dir).reads, q)
+def trim_quality_tails(spark: SparkSession, data_dir: str, q: int = 0, out: str | None = None) -> DataFrame:
+    """Reads without their poor tails; the table trimmed-share has the bases trimmed of all bases."""
+    trimmed = cut_lineage(R.trim_quality_tails(Inputs(spark, data_dir).reads, q))
+    _table(R.trimmed_share(trimmed), out, "trimmed-share")
+    return trimmed
 
 
 def trim_adapters(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trim_adapters(Inputs(spark, data_dir).reads)
 
 
-def pair_mate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_mate_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Pairs of equal names; others go to the table mismatched-pairs, records without a partner to orphans."""
     inp = Inputs(spark, data_dir)
-    return R.pair_mate_files(inp.reads, inp.run_sheet)[0]
+    pairs, mismatched, orphans = R.pair_mate_files(inp.reads, inp.run_sheet)
+    _table(mismatched, out, "mismatched-pairs")
+    _table(orphans, out, "orphans")
+    return pairs
 
 
 def classify_interleaved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +238,14 @@ def _units(inp: Inputs) -> DataFrame:
     return R.read_units(inp.reads, pairs, inter, inp.run_sheet)
 
 
-def shard_reads(spark: SparkSession, data_dir: str, n: int = 4, ordered: bool = True) -> DataFrame:
-    return R.shard_reads(_units(Inputs(spark, data_dir)), n, ordered)
+def shard_reads(spark: SparkSession, data_dir: str, n: int = 4, ordered: bool = True, out: str | None = None) -> DataFrame:
+    """Each read's shard; the reads are written to read-shards/<shard>.fastq, mates adjacent."""
+    inp = Inputs(spark, data_dir)
+    units = cut_lineage(_units(inp))
+    shards = cut_lineage(R.shard_reads(units, n, ordered))
+    reads = inp.reads.drop("sample").join(shards.withColumnRenamed("shard", "sample"), ["file", "rec_no"])
+    write_text_files(R.write_fastq_reads(reads, units), _folder(spark, out, "read-shards"), _file_name("sample", ".fastq"), "line_no")
+    return shards
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,8 +284,9 @@ def attach_mates(spark, data_dir):
     return A.attach_mates(Inputs(spark, data_dir).sam)
 
 
-def mark_duplicates(spark, data_dir):
-    return A.mark_duplicates(Inputs(spark, data_dir).sam)
+def mark_duplicates(spark, data_dir, out=None):
+    """Alignments with their duplicate flag, written as the table marked-alignments."""
+    return _table(A.mark_duplicates(Inputs(spark, data_dir).sam), out, "marked-alignments")
 
 
 def duplicate_rate_by_library(spark, data_dir):
@@ -240,9 +297,10 @@ def mapping_summary(spark, data_dir):
     return A.mapping_summary(Inputs(spark, data_dir).sam)
 
 
-def sort_alignments(spark, data_dir):
+def sort_alignments(spark, data_dir, out=None):
+    """Alignments by coordinate, written as the table sorted-alignments."""
     inp = Inputs(spark, data_dir)
-    return A.sort_alignments(inp.sam, inp.genome.contigs)
+    return _table(A.sort_alignments(inp.sam, inp.genome.contigs), out, "sorted-alignments")
 
 
 def overlap_regions(spark, data_dir):
@@ -280,9 +338,15 @@ def lift_alt_hits(spark, data_dir):
     return ALT.lift_alt_hits(inp.sam, inp.alt.alt_map)
 
 
-def bin_reads_by_gene(spark, data_dir):
+def bin_reads_by_gene(spark, data_dir, out=None):
+    """Reads near each typed gene, written to gene-reads/<gene>.fastq."""
     inp = Inputs(spark, data_dir)
-    return ALT.bin_reads_by_gene(inp.sam, inp.alt.alt_map)
+    bins = cut_lineage(ALT.bin_reads_by_gene(inp.sam, inp.alt.alt_map))
+    reads = A.alignments_to_reads(inp.sam).select("qname", "mate", "seq", "qual").join(bins, ["qname", "mate"])
+    name = F.concat("qname", F.when(F.col("mate") > 0, F.concat(F.lit("/"), F.col("mate").cast("string"))).otherwise(F.lit("")))
+    text = F.when(F.col("qual").isNull(), F.concat(F.lit(">"), name, F.lit("\n"), "seq")).otherwise(F.concat(F.lit("@"), name, F.lit("\n"), "seq", F.lit("\n+\n"), "qual"))
+    write_text_files(reads.filter("seq is not null").withColumn("text", text), _folder(spark, out, "gene-reads"), _file_name("gene", ".fastq"), "qname", "mate")
+    return bins
 
 
 def genome_depth(spark, data_dir):

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 import struct
-import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
@@ -23,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import task_slots
+from .files import PIECE_SCHEMA, open_place, put_together
 
 SEQ_LETTERS, CIGAR_LETTERS = "=ACMGRSVTWYHKDBN", "MIDNSHP=X"
 CIGAR, CIGAR_PART = re.compile(f"([0-9]{{1,9}}[{CIGAR_LETTERS}])+"), re.compile(f"([0-9]+)([{CIGAR_LETTERS}])")
 FIXED = struct.Struct("<iiBBHHHiiii")
 #: An empty block ends every file.
 END = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
-BLOCK, PIECE, PART = 0xFF00, 4 << 20, 32 << 20
+BLOCK, PART = 0xFF00, 32 << 20
 NUMBERS = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I", "f": "f"}
 #: A letter's two codes for each byte of a sequence, and back.
 CODE = np.full(256, 15, np.uint8)
@@ -93,24 +93,18 @@ def _compressed(data: bytes) -> bytes:
     return b"".join(out)
 
 
-def _place(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if re.match("[a-z0-9]+:", path) else (fs.LocalFileSystem(), path)
-
-
 def write_bam(rows: DataFrame, folder: str, contigs: list[tuple[str, int]]) -> DataFrame:
     """Write a BAM file for each value of `file`; returns (file, written, set_aside).
 
     rows are SAM fields as text and numbers; contigs lists names and lengths. Set aside are rows that BAM
     can't hold: qualities of another length than the bases, an unreadable CIGAR, a contig that isn't listed,
-    an empty name or one over 254 bytes, numbers out of range.
+    an empty name or one over 254 bytes, numbers out of range. Nothing is written before the result is read.
     """
     references = {name: i for i, (name, _) in enumerate(contigs)}
     text = "".join(f"@SQ\tSN:{name}\tLN:{length}\n" for name, length in contigs).encode()
     header = b"BAM\1" + struct.pack("<i", len(text)) + text + struct.pack("<i", len(contigs))
     header += b"".join(struct.pack("<i", len(name.encode()) + 1) + name.encode() + b"\0" + struct.pack("<i", length) for name, length in contigs)
     known = {"*", "=", *references}
-    place, target = _place(folder)
-    place.create_dir(target)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
@@ -122,41 +116,17 @@ def write_bam(rows: DataFrame, folder: str, contigs: list[tuple[str, int]]) -> D
                     held.append(record or b"")
                     written, aside = written + bool(record), aside + (not record)
                 data = b"".join(held)
-                yield pd.DataFrame({"file": [file], "number": [number], "written": [written], "set_aside": [aside], "data": [_compressed(data)]})
+                yield pd.DataFrame({"file": [quote(file, safe="") + ".bam"], "number": [number], "written": [written], "set_aside": [aside], "data": [_compressed(data)]})
                 number += 1
 
-    def put_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, target = _place(folder)
-        file, out, hidden, counts = None, None, "", [0, 0]
-
-        def finish() -> pd.DataFrame:
-            out.write(END)
-            out.close()
-            place.move(hidden, f"{target}/{quote(file, safe='')}.bam")
-            return pd.DataFrame({"file": [file], "written": [counts[0]], "set_aside": [counts[1]]})
-
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.file != file:
-                    if out:
-                        yield finish()
-                    file, hidden, counts = row.file, f"{target}/.{uuid.uuid4().hex}", [0, 0]
-                    out = place.open_output_stream(hidden, compression=None)
-                    out.write(_compressed(header))
-                out.write(row.data)
-                counts = [counts[0] + row.written, counts[1] + row.set_aside]
-        if out:
-            yield finish()
-
     fields = ["file", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual", "tags"]
-    packed = rows.select(*fields).mapInPandas(pieces, "file string, number long, written long, set_aside long, data binary")
-    ordered = packed.repartition("file").sortWithinPartitions("file", "number")
-    return ordered.mapInPandas(put_together, "file string, written long, set_aside long")
+    done = put_together(rows.select(*fields).mapInPandas(pieces, PIECE_SCHEMA), folder, _compressed(header), END)
+    return done.withColumn("file", F.expr("url_decode(replace(substring(file, 1, length(file) - 4), '+', '%2B'))"))
 
 
 def _blocks(path: str, offset: int) -> Iterator[tuple[int, bytes]]:
     """(offset, contents) of the blocks from `offset` on; an error if the file is damaged or cut off."""
-    place, name = _place(path)
+    place, name = open_place(path)
     with place.open_input_file(name) as file:
         size, last = file.size(), b""
         file.seek(offset)
@@ -259,7 +229,7 @@ def read_bam(spark: SparkSession, folder: str) -> DataFrame:
 
     A damaged or incomplete file is an error. Hidden files are left out.
     """
-    place, target = _place(folder)
+    place, target = open_place(folder)
     prefix = folder[:len(folder) - len(target)] if folder.endswith(target) else ""
     paths = [prefix + f.path for f in place.get_file_info(fs.FileSelector(target)) if f.base_name.endswith(".bam") and not f.base_name.startswith(".")]
     columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]

@@ -141,18 +141,6 @@ def sam_shard_lines(sam: DataFrame, contigs: DataFrame, alt_names: DataFrame, n_
     return head_lines.select("shard", "line_no", "text").unionByName(body_lines)
 
 
-def write_sam_shards(lines: DataFrame, path: str) -> None:
-    """Write one SAM file per shard under `path/shard=<n>/`.
-
-    Each shard's lines are moved to one task and sorted; Spark's commit
-    protocol publishes a task's file only when the task succeeds, so a
-    failed or retried task leaves no partial shard.
-    """
-    n = lines.select("shard").distinct().count()
-    (lines.repartition(max(n, 1), "shard").sortWithinPartitions("shard", "line_no")
-     .select("shard", "text").write.mode("errorifexists").partitionBy("shard").text(path))
-
-
 def merged_sam_lines(sam: DataFrame, contigs: DataFrame, alt_names: DataFrame) -> DataFrame:
     """One SAM text: @SQ header, then every record ordered by file, qname, flag and text.
 
@@ -168,8 +156,3 @@ def merged_sam_lines(sam: DataFrame, contigs: DataFrame, alt_names: DataFrame) -
     nparts = int(sam.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = global_index(body, [F.col("file"), F.col("qname"), F.col("flag"), F.col("text")], nparts, "_g")
     return header.unionByName(ranked.select((F.col("_g") + h).alias("line_no"), "text"))
-
-
-def write_merged_sam(lines: DataFrame, path: str) -> None:
-    """Write the merged SAM as one text file (the only serial step)."""
-    lines.orderBy("line_no").select("text").coalesce(1).write.mode("errorifexists").text(path)
