@@ -1,12 +1,13 @@
 """Masked pseudo-likelihood: how well a small network predicts each word from both sides.
 
 The network sees the WINDOW words before and after a masked word, adds what each says at its place,
-and predicts the word in two steps: its class, then the word within the class. The vocabulary holds
+and predicts the word along a Huffman tree: at each fork it says how likely the word lies to the right.
+Frequent words are few forks away, and the steps for a word hardly grow with the vocabulary. That holds
 the most frequent words of the whole corpus and grows with it. The network predicts any other word as
 "unknown", and a model of the spelling of all such words in the corpus then predicts its characters, so
 that a rare word costs more than a frequent one, and gibberish more than a rare word. Every task trains a
 copy of the network on all documents of its partition, from the same start, and the copies are
-averaged by their numbers of words, in groups of bounded size. A document's score is the sum of its
+averaged by their numbers of words, in slices and groups of bounded size. A document's score is the sum of its
 words' conditional log-probabilities.
 """
 
@@ -26,13 +27,13 @@ from strandworks.llm.tables import Workspace
 from strandworks.llm.words import FOLD, Words, by_size
 
 WINDOW, HIDDEN = 2, 16
-#: The smallest network has EDGE ids in as many classes as each class has words.
+#: The smallest vocabulary has room for EDGE ids.
 UNKNOWN, EDGE = 0, 32 * 32
 #: The vocabulary has (different words of the corpus) ** GROWTH words, or EDGE - 1 if that is more.
 GROWTH = 2 / 3
 BATCH, SCORED_AT_ONCE = 8_192, 32_768
-#: Networks are averaged in groups of about so many bytes.
-AVERAGED_BYTES = 64 << 20
+#: Numbers in a slice of a network, and copies of a slice that are averaged at once.
+SLICE, COPIES = 1 << 16, 64
 
 #: Signs of a spelling: 0 is a word's edge, the others are the bytes of words.
 SIGN = np.searchsorted(np.unique(FOLD), FOLD).astype(np.int64)
@@ -62,22 +63,45 @@ class Spelling:
         return sums[words.ends + 1] - sums[words.starts]
 
 
+def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parent of every node, whether it lies to the right of it, and each fork's log-odds of going right.
+
+    The leaves are 0 to len(counts) - 1, and the forks follow; the last one is the root.
+    """
+    n = len(counts)
+    order = np.argsort(counts, kind="stable").tolist()
+    weights = np.concatenate((counts + 1.0, np.zeros(n - 1))).tolist()
+    parent, right = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
+    leaf, fork, odds = 0, n, np.zeros(n - 1, np.float32)
+    for new in range(n, 2 * n - 1):
+        pair = []
+        for _ in range(2):  # the lightest node is the next leaf or the oldest fork that is left
+            if leaf < n and (fork == new or weights[order[leaf]] <= weights[fork]):
+                pair.append(order[leaf])
+                leaf += 1
+            else:
+                pair.append(fork)
+                fork += 1
+        weights[new] = weights[pair[0]] + weights[pair[1]]
+        parent[pair], right[pair[1]] = new, True
+        odds[new - n] = math.log(weights[pair[1]] / weights[pair[0]])
+    return parent, right, odds
+
+
 class Network:
-    """Weights: `sides` (what a word says at each place), `classes` and `words` (outputs), with biases."""
+    """Weights: `sides` (what a word says at each place), `forks` (of the tree) and their biases."""
 
     def __init__(self, vocabulary: np.ndarray, counts: np.ndarray, seed: int = 3):
-        """vocabulary: hashes of the words from id 1 on; counts: of every id, a square number of them, the start of the biases."""
+        """vocabulary: hashes of the words from id 1 on; counts: of every id, the start of the biases."""
         rng = np.random.default_rng(seed)
         self.order = np.argsort(vocabulary)
         self.vocabulary = vocabulary[self.order]
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        #: Classes, and words in each; the id behind the last word stands for what is beyond a text's ends.
-        self.side, self.edge = math.isqrt(len(counts)), len(counts)
+        #: The id behind the last word stands for what is beyond a text's ends.
+        self.edge = len(counts)
         self.spelling: Spelling | None = None
-        logs = np.log(counts + 1.0).reshape(self.side, self.side)
-        total = np.log(np.exp(logs).sum(axis=1))
-        self.weights = [draw(2 * WINDOW, self.edge + 1, HIDDEN), draw(HIDDEN, self.side), (total - total.max()).astype(np.float32),
-                        draw(self.side, HIDDEN, self.side), (logs - total[:, None]).astype(np.float32)]
+        self.parent, self.right, odds = huffman(counts)
+        self.weights = [draw(2 * WINDOW, self.edge + 1, HIDDEN), draw(self.edge - 1, HIDDEN), odds]
         self.steps = [np.full_like(w, 1e-3) for w in self.weights]
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
@@ -96,47 +120,39 @@ class Network:
 
     def batch(self, around: np.ndarray, ids: np.ndarray, learn: float = 0.0) -> np.ndarray:
         """Conditional log-probability of each word; with learn, also one step of Adagrad."""
-        sides, by_class, class_bias, by_word, word_bias = self.weights
-        order = np.argsort((ids // self.side).astype(np.uint16), kind="stable")  # words of a class are neighbours
-        around = around.take(order, axis=1)
-        kind, word = np.divmod(ids.take(order), self.side)
-        hidden = np.ascontiguousarray(np.tanh(sum(sides[k].take(a, axis=0) for k, a in enumerate(around))).T)  # a column for each word
-        columns = np.arange(len(ids))
-        first = _log_softmax(by_class.T @ hidden + class_bias[:, None])
-        logs = first[kind, columns]
-        if learn:
-            gradients = [None, *(np.zeros_like(w) for w in self.weights[1:])]
-            np.exp(first, out=first)
-            first[kind, columns] -= 1
-            back = by_class @ first
-            gradients[1], gradients[2] = hidden @ first.T, first.sum(axis=1)
-        edges = np.searchsorted(kind, np.arange(self.side + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            own = slice(edges[c], edges[c + 1])
-            inside = hidden[:, own]
-            second, at = _log_softmax(by_word[c].T @ inside + word_bias[c][:, None]), (word[own], columns[:edges[c + 1] - edges[c]])
-            logs[own] += second[at]
+        sides, forks, bias = self.weights
+        hidden = np.tanh(sum(sides[k].take(a, axis=0) for k, a in enumerate(around)))
+        logs, back, passed = np.zeros(len(ids), hidden.dtype), np.zeros_like(hidden), []
+        words, node = np.arange(len(ids)), ids
+        while len(words := words[node < len(self.parent) - 1]):
+            node = node[node < len(self.parent) - 1]
+            right, node = self.right.take(node), self.parent.take(node)
+            fork, seen = node - self.edge, hidden.take(words, axis=0)
+            weight = forks.take(fork, axis=0)
+            score = np.einsum("ij,ij->i", weight, seen) + bias.take(fork)
+            odds = np.exp(-np.abs(score))
+            logs[words] -= np.log1p(odds) + np.where(right == (score > 0), 0, np.abs(score))
             if learn:
-                np.exp(second, out=second)
-                second[at] -= 1
-                back[:, own] += by_word[c] @ second
-                gradients[3][c], gradients[4][c] = inside @ second.T, second.sum(axis=1)
-        if learn:
-            back *= 1 - hidden * hidden
-            back = np.ascontiguousarray(back.T).ravel()
+                error = np.where(score > 0, 1, odds) / (1 + odds) - right
+                back[words] += error[:, None] * weight
+                passed.append((fork, error, error[:, None] * seen))
+        if learn and passed:
+            fork, error, gradient = (np.concatenate(p) for p in zip(*passed))
+            self._step(1, (), fork, gradient / len(ids), learn)
+            self._step(2, (), fork, error / len(ids), learn)
+            back *= (1 - hidden * hidden) / len(ids)
             for k, a in enumerate(around):
-                rows, at = np.unique(a, return_inverse=True)  # the others don't change
-                cells = (at[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-                gradient = np.bincount(cells, back, len(rows) * HIDDEN).reshape(-1, HIDDEN) / len(ids)
-                self.steps[0][k, rows] += gradient * gradient
-                sides[k, rows] -= learn * gradient / np.sqrt(self.steps[0][k, rows])
-            for weight, step, gradient in zip(self.weights[1:], self.steps[1:], gradients[1:]):
-                gradient /= len(ids)
-                step += gradient * gradient
-                weight -= learn * gradient / np.sqrt(step)
-        out = np.empty_like(logs)
-        out[order] = logs
-        return out
+                self._step(0, (k,), a, back, learn)
+        return logs
+
+    def _step(self, i: int, part: tuple, rows: np.ndarray, gradient: np.ndarray, learn: float) -> None:
+        """Change the rows of a weight that a batch used; rows may repeat."""
+        order = np.argsort(rows)
+        rows = rows.take(order)
+        first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+        total, at = np.add.reduceat(gradient.take(order, axis=0), first, axis=0), (*part, rows[first])
+        self.steps[i][at] += total * total
+        self.weights[i][at] -= learn * total / np.sqrt(self.steps[i][at])
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
@@ -146,12 +162,6 @@ class Network:
         self.weights = [flat[a:b].reshape(w.shape).astype(np.float32) for a, b, w in zip(at, at[1:], self.weights)]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=0)
-    x -= np.log(np.exp(x).sum(axis=0))
-    return x
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all documents; word is the words' hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,9 +216,7 @@ def train_network(docs: DataFrame, rate: float = 0.05) -> Network:
     """Train on every word of every document."""
     space = Workspace(docs.sparkSession)
     vocabulary, known = frequent_words(space.save(count_words(docs), "word-counts"))
-    side = max(math.isqrt(EDGE), math.isqrt(len(known) - 1) + 1)
-    start = Network(vocabulary, np.concatenate((known, np.zeros(side * side - len(known)))))
-    at_once = max(2, AVERAGED_BYTES // start.flat().nbytes)
+    start = Network(vocabulary, np.concatenate((known, np.zeros(max(0, EDGE - len(known))))))
     shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,20 +231,23 @@ def train_network(docs: DataFrame, rate: float = 0.05) -> Network:
                 network.batch(around[:, part], ids[part], rate)
             seen += len(ids)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([seen], pa.int64()),
-                                              pa.array([network.flat().astype(np.float32)], pa.list_(pa.float32()))], ["part", "seen", "weights"])
+            flat, part = network.flat().astype(np.float32), TaskContext.get().partitionId()
+            for at in range(0, len(flat), SLICE):
+                yield pa.RecordBatch.from_arrays([pa.array([at // SLICE], pa.int64()), pa.array([part], pa.int64()), pa.array([seen], pa.int64()),
+                                                  pa.array([flat[at:at + SLICE]], pa.list_(pa.float32()))], ["slice", "part", "seen", "weights"])
 
     def average(copies: pd.DataFrame) -> pd.DataFrame:
         seen = copies["seen"].to_numpy()
         mean = sum(w * (n / seen.sum()) for w, n in zip(copies["weights"], seen))
-        return pd.DataFrame({"part": [int(copies["part"].min()) // at_once], "seen": [seen.sum()], "weights": [mean]})
+        return pd.DataFrame({"slice": copies["slice"][:1], "part": [int(copies["part"].min()) // COPIES], "seen": [seen.sum()], "weights": [mean]})
 
-    schema = "part long, seen long, weights array<float>"
+    schema = "slice long, part long, seen long, weights array<float>"
     copies = space.save(docs.select("text").mapInArrow(run, schema), "networks")
-    while copies.count() > 1:
-        copies = space.save(copies.groupBy(F.expr(f"part div {at_once}")).applyInPandas(average, schema), "networks")
-    if (last := copies.first()) is not None:
-        start.load(np.array(last.weights))
+    while (last := copies.agg(F.max("part")).first()[0]) is not None and last > 0:
+        copies = space.save(copies.groupBy("slice", F.expr(f"part div {COPIES}")).applyInPandas(average, schema), "networks")
+    slices = copies.orderBy("slice").select("weights").toArrow().column(0).combine_chunks()
+    if len(slices):
+        start.load(slices.flatten().to_numpy())
         start.spelling = learn_spelling(docs, start)
     return start
 

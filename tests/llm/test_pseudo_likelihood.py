@@ -36,7 +36,7 @@ def test_step_follows_the_gradient():
     network.steps = [np.full(w.shape, 1e12) for w in before]  # so large that the step is the gradient, scaled
     network.batch(around, ids, 1.0)
     slopes = [(a - b) * 1e6 for a, b in zip(before, network.weights)]
-    for k, place in ((0, (1, 3, 2)), (1, (4, 0)), (2, (0,)), (3, (0, 5, 2)), (4, (0, 1))):
+    for k, place in ((0, (1, 3, 2)), (1, (p.EDGE - 2, 0)), (1, (p.EDGE - 3, 5)), (2, (p.EDGE - 2,)), (2, (p.EDGE - 4,))):
         values = []
         for shift in (1e-4, -1e-4):
             network.weights = [w.copy() for w in before]
@@ -45,6 +45,23 @@ def test_step_follows_the_gradient():
         assert np.isclose((values[0] - values[1]) / 2e-4, slopes[k][place], rtol=1e-2, atol=1e-5)
 
 
+def test_frequent_words_are_few_forks_away():
+    counts = np.array([1000, 1, 500, 2, 250, 3, 120])
+    parent, right, odds = p.huffman(counts)
+    forks = []
+    for node in range(len(counts)):
+        n = 0
+        while node < len(parent) - 1:
+            node, n = parent[node], n + 1
+        forks.append(n)
+    assert forks[0] == 1 and forks[2] == 2 and forks[4] == 3 and max(forks) == forks[1] == 6
+    assert right.sum() == len(counts) - 1 == len(odds)
+    network = p.Network(np.arange(1, 7, dtype=np.uint64), counts)
+    network.weights[1][:] = 0  # only the biases are left, which give the words' shares
+    shares = np.exp(network.batch(np.zeros((4, 7), int), np.arange(7)))
+    assert np.allclose(shares, (counts + 1) / (counts + 1).sum(), atol=1e-5)
+
+
 def test_order_matters(spark):
     """Invented sentences of a fixed pattern: held-out ones score above the same words shuffled."""
     rng = random.Random(3)
