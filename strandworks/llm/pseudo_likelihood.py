@@ -133,26 +133,32 @@ class Network:
             odds = np.exp(-np.abs(score))
             logs[words] -= np.log1p(odds) + np.where(right == (score > 0), 0, np.abs(score))
             if learn:
-                error = np.where(score > 0, 1, odds) / (1 + odds) - right
-                back[words] += error[:, None] * weight
-                passed.append((fork, error, error[:, None] * seen))
+                error = (np.where(score > 0, 1, odds) / (1 + odds) - right) / len(ids)
+                weight *= error[:, None]
+                back[words] += weight
+                passed.append((fork, error, words))
         if learn and passed:
-            fork, error, gradient = (np.concatenate(p) for p in zip(*passed))
-            self._step(1, (), fork, gradient / len(ids), learn)
-            self._step(2, (), fork, error / len(ids), learn)
-            back *= (1 - hidden * hidden) / len(ids)
+            fork, error, words = (np.concatenate(p) for p in zip(*passed))
+            order = np.argsort(fork)
+            fork, error = fork.take(order), error.take(order)
+            gradient = hidden.take(words.take(order), axis=0)
+            gradient *= error[:, None]
+            self._step(self.weights[1], self.steps[1], fork, gradient, learn)
+            self._step(bias, self.steps[2], fork, error, learn)
+            back *= 1 - hidden * hidden
             for k, a in enumerate(around):
-                self._step(0, (k,), a, back, learn)
+                order = np.argsort(a)
+                self._step(sides[k], self.steps[0][k], a.take(order), back.take(order, axis=0), learn)
         return logs
 
-    def _step(self, i: int, part: tuple, rows: np.ndarray, gradient: np.ndarray, learn: float) -> None:
-        """Change the rows of a weight that a batch used; rows may repeat."""
-        order = np.argsort(rows)
-        rows = rows.take(order)
+    @staticmethod
+    def _step(weight: np.ndarray, step: np.ndarray, rows: np.ndarray, gradient: np.ndarray, learn: float) -> None:
+        """Change the rows of a weight that a batch used; rows are sorted and may repeat."""
         first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-        total, at = np.add.reduceat(gradient.take(order, axis=0), first, axis=0), (*part, rows[first])
-        self.steps[i][at] += total * total
-        self.weights[i][at] -= learn * total / np.sqrt(self.steps[i][at])
+        total, rows = np.add.reduceat(gradient, first, axis=0), rows[first]
+        size = step[rows] + total * total
+        step[rows] = size
+        weight[rows] -= learn * total / np.sqrt(size)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
