@@ -1,13 +1,16 @@
 """Main text of made-up pages: what goes, what stays, and what only the site's tree can tell."""
 
 import re
+import time
 
-from strandworks.llm.html_blocks import read_blocks
+import pytest
+
+from strandworks.llm.html_blocks import read_page
 from strandworks.llm.site_style import main_text
 
 
 def text_of(page):
-    return "\n".join(t for _, t in read_blocks(page)[0])
+    return read_page(page).text()
 
 
 def test_blocks():
@@ -36,6 +39,40 @@ def test_text_beside_an_article_stays():
     assert text_of('<div id="content"><p>The text</p></div><article class="card">Teaser</article>') == "The text\nTeaser"
 
 
+ARTICLE = "<h1>Title</h1><p>The text of the article</p><p>More text</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<form><nav><a>Menu</a></nav>{ARTICLE}</form>", f"<nav><ul><li>Menu</li><li>Home</li></ul>{ARTICLE}",
+    f"<nav><ul><li>Menu</ul><article>{ARTICLE}</article><nav>End</nav>",
+    *(f"<div {names}>Home</div>{ARTICLE}" for names in ('class="mainnav"', 'id="sidebar-left"', 'id="header"', 'class="cookie-notice-wrapper"'))])
+def test_ordinary_markup_keeps_the_article(page):
+    assert text_of(page) == "Title\nThe text of the article\nMore text"
+
+
+def test_sentences_stay_whole():
+    assert text_of('Use <a class="related">this link</a> please') == "Use this link please"
+    assert text_of("Press <button>OK</button> now") == "Press OK now"
+    assert text_of('<p>Text</p><p><button>Share</button></p><div class="a"">Hello') == "Text\nHello"
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a x='", "<!", "<title></title", "<div>", "</x>", "<li>x<ul>", "<nav>"])
+def test_time_grows_with_the_length(part):
+    def seconds(times):
+        start = time.process_time()
+        read_page(part * times)
+        return time.process_time() - start
+
+    assert seconds(64_000) < 40 * max(seconds(8_000), 0.005)
+
+
+def test_the_tree_cuts_menus_without_a_name(spark):
+    """Five menus take turns on a site, so that none is on every page; the article names itself."""
+    rows = [(i, "http://site.example/", f"<div><p>Menu {i % 5}</p></div><article><h2>Steps</h2><p>Text {i}</p></article>") for i in range(60)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text.endswith(f"Text {r.page_id}") and "Menu" not in r.text and r.dropped_blocks > 0 for r in got)
+
+
 def test_site_tree(spark):
     page = lambda i: (f"<html><body><div class='x1'>About this site</div><div class='box'><p>words {i} {i * 7}</p>" + "<p>more</p>" * (i % 3)
                       + f"<p>{i * i} end</p></div><div><b>Contact us</b></div></body></html>")
