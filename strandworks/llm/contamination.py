@@ -3,8 +3,10 @@
 Each batch of documents, of a few megabytes, is a shard. Only stretches of words that all occur in the benchmark, and
 that are as long as its shortest window, can hold a match; a suffix array orders the suffixes of
 these stretches. Every suffix of every benchmark text is then narrowed down by binary search, one
-word deeper at a time: the range that is left at a window's length holds all places of that window,
-and the deepest range that isn't empty is the longest verbatim match.
+word deeper at a time: the range that is left at a window's length holds all places of that window.
+Longest verbatim matches come from a second suffix array, over what has matched on both sides: the
+longest match of a place is with one of the two benchmark suffixes next to it. Time grows with the
+length of a match, not with its square.
 
 The benchmark is a stated set of texts that all documents are searched for. It is sent to the tasks
 in blocks of at most BLOCK_BYTES of text; each further block is another pass over the documents.
@@ -37,13 +39,14 @@ class BenchmarkIndex:
         self.tokens = np.full(len(codes) + len(items) + 1, GAP, np.int64)
         self.tokens[places] = codes
         lengths = words.counts
-        self.longest = int(lengths.max(initial=0))
+        self.window = window
         self.shortest = int(np.minimum(lengths[lengths > 0], window).min(initial=window))
         # The suffixes that start a window, the window's length, and the item that each belongs to.
         own = np.minimum(lengths, window)[words.text]
         within = np.arange(len(codes)) - (np.cumsum(lengths) - lengths)[words.text]
         starts = within + own <= lengths[words.text]
         self.starts, self.widths, self.items = places[starts], own[starts], words.text[starts]
+        self.widest = int(self.widths.max(initial=0))
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.vocabulary):
@@ -70,7 +73,7 @@ class Shard:
         self.tokens[at] = codes[self.place]
         self.word = np.zeros(len(self.tokens), np.int64)
         self.word[at] = self.place
-        self.suffixes = self._sort(at, index.longest)
+        self.suffixes = self._sort(at, index.widest)
 
     def _sort(self, at: np.ndarray, depth: int) -> np.ndarray:
         """Suffixes in the order of their first `depth` words, by doubling the words compared."""
@@ -83,17 +86,19 @@ class Shard:
         return at[np.argsort(rank[at], kind="stable")]
 
     def search(self, index: BenchmarkIndex) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Narrow every window's suffix word by word: (depth, suffixes left, low, high) at each depth."""
+        """Narrow every window's suffix word by word: (width, windows of that width found, low, high)."""
         query = np.arange(len(index.starts))
         low, high = np.zeros(len(query), np.int64), np.full(len(query), len(self.suffixes), np.int64)
-        for depth in range(index.longest):
-            wanted = index.tokens[np.minimum(index.starts[query] + depth, len(index.tokens) - 1)]
+        for depth in range(index.widest):
+            wanted = index.tokens[index.starts[query] + depth]
             low, high = self._bound(wanted, depth, low, high, "left"), self._bound(wanted, depth, low, high, "right")
-            left = (low < high) & (wanted != GAP)
+            done = (low < high) & (index.widths[query] == depth + 1)
+            if done.any():
+                yield depth + 1, query[done], low[done], high[done]
+            left = (low < high) & ~done
             query, low, high = query[left], low[left], high[left]
             if not len(query):
                 return
-            yield depth + 1, query, low, high
 
     def _bound(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray, side: str) -> np.ndarray:
         low, high = low.copy(), high.copy()
@@ -111,6 +116,58 @@ def spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
 
 
+def _stretches(starts: np.ndarray, texts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and size of the stretches that windows at sorted, neighbouring starts of one text make up."""
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(starts) > 1) | (np.diff(texts) != 0))))
+    return starts[first], np.diff(np.append(first, len(starts))) + window - 1
+
+
+def longest_matches(words: Words, index: BenchmarkIndex, places: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(text, length, item, word) of each text's longest match, the first one if several are as long.
+
+    places are the words at which a full window starts, windows the benchmark's windows that occur there.
+    """
+    sides = [_stretches(index.starts[windows], index.items[windows], index.window), _stretches(places, words.text[places], index.window)]
+    sizes = np.concatenate([size for _, size in sides])
+    own = np.concatenate([spread(*side) for side in sides])
+    n_benchmark = int(sides[0][1].sum())
+    codes = np.concatenate([index.tokens[own[:n_benchmark]], index.codes(words.hash[own[n_benchmark:]])])
+    stretch = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(own)) + stretch
+    # No two stretches end with the same code, so that a match never runs past an end.
+    tokens = np.empty(len(own) + len(sizes), np.int64)
+    tokens[np.cumsum(sizes) + np.arange(len(sizes))] = -1 - np.arange(len(sizes))
+    tokens[at] = codes
+    rank = np.unique(tokens, return_inverse=True)[1]
+    levels = [rank.astype(np.int32)]  # levels[k]: order of the 2 ** k words from each place on
+    while rank.max() + 1 < len(rank):
+        after = np.zeros_like(rank)
+        after[:-(1 << len(levels) - 1)] = rank[1 << len(levels) - 1:] + 1
+        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1]
+        levels.append(rank.astype(np.int32))
+    order = at[np.argsort(rank[at])]
+    source = np.full(len(tokens), -1)
+    source[at] = own
+    from_benchmark = np.zeros(len(tokens), bool)
+    from_benchmark[at[:n_benchmark]] = True
+    near, n = np.arange(len(order)), len(order)
+    before = np.maximum.accumulate(np.where(from_benchmark[order], near, -1))
+    behind = np.minimum.accumulate(np.where(from_benchmark[order], near, n)[::-1])[::-1]
+    mine = np.flatnonzero(~from_benchmark[order])
+    found = []
+    for other in (before[mine], behind[mine]):
+        some = (other >= 0) & (other < n)
+        a, b = order[mine[some]], order[other[some]]
+        length = np.zeros(len(a), np.int64)
+        for k in range(len(levels) - 1, -1, -1):
+            length += (levels[k][a + length] == levels[k][b + length]).astype(np.int64) << k
+        found.append(np.stack([words.text[source[a]], -length, source[a], source[b]]))
+    rows = np.concatenate(found, axis=1)
+    rows = rows[:, np.lexsort(rows[::-1])]
+    for text, length, word, start in rows[:, np.unique(rows[0], return_index=True)[1]].T.tolist():
+        yield text, -length, int(index.items[np.searchsorted(index.starts, start)]), word
+
+
 def find_passages(texts: list[str | None], index: BenchmarkIndex) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[set[int]], list[tuple]]:
     """For each text: number of words, hit stretches as (first word, words), items found, longest match.
 
@@ -118,41 +175,36 @@ def find_passages(texts: list[str | None], index: BenchmarkIndex) -> tuple[np.nd
     """
     words = Words(texts)
     shard = Shard(words, index)
+    first_word = np.cumsum(words.counts) - words.counts
     cover = np.zeros(len(words.text) + 1, np.int64)
     items: list[set[int]] = [set() for _ in texts]
     longest: list[tuple | None] = [None] * len(texts)
-    for depth, query, low, high in shard.search(index):
-        full = np.flatnonzero(index.widths[query] <= depth)
-        if not len(full):
-            continue
+    for width, query, low, high in shard.search(index):
         # Ranges are the same for windows with the same words; each is laid out once.
-        ranges, same = np.unique(np.stack([low[full], high[full]]), axis=1, return_inverse=True)
+        ranges, same = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
         places = shard.word[shard.suffixes[spread(ranges[0], ranges[1] - ranges[0])]]
         owner = np.repeat(np.arange(ranges.shape[1]), ranges[1] - ranges[0])
         found, at = np.unique(np.stack([owner, words.text[places]]), axis=1, return_index=True)
-        exact = index.widths[query[full]] == depth
-        if exact.any():
-            done = np.zeros(ranges.shape[1], bool)
-            done[same.ravel()[exact]] = True
-            np.add.at(cover, places[done[owner]], 1)
-            np.add.at(cover, places[done[owner]] + depth, -1)
+        np.add.at(cover, places, 1)
+        np.add.at(cover, places + width, -1)
         sources: dict[int, set[int]] = {}
-        for r, i in zip(same.ravel().tolist(), index.items[query[full]].tolist()):
+        for r, i in zip(same.ravel().tolist(), index.items[query].tolist()):
             sources.setdefault(r, set()).add(i)
-        first_word = np.cumsum(words.counts) - words.counts
         for r, t, p in zip(*found.tolist(), places[at].tolist()):
             items[t] |= sources[r]
-            longest[t] = (depth, min(sources[r]), p - int(first_word[t]))
+            longest[t] = (width, min(sources[r]), p - int(first_word[t]))
+        if width == index.window:  # shorter windows are whole items
+            for t, length, item, p in longest_matches(words, index, np.sort(places), np.sort(query)):
+                longest[t] = (length, item, p - int(first_word[t]))
     hit = np.concatenate(([False], np.cumsum(cover[:-1]) > 0, [False]))
     owner = np.concatenate(([-1], words.text, [-1]))
     change = np.flatnonzero((hit[1:] != hit[:-1]) | (hit[1:] & (owner[1:] != owner[:-1])))
     starts = [c for c in change.tolist() if hit[c + 1]]
     ends = [c for c in change.tolist() if hit[c]]
     spans: list[list[tuple[int, int]]] = [[] for _ in texts]
-    offset = np.cumsum(words.counts) - words.counts
     for s, e in zip(starts, ends):
         t = int(words.text[s])
-        spans[t].append((s - int(offset[t]), e - s))
+        spans[t].append((s - int(first_word[t]), e - s))
     return words.counts, spans, items, longest
 
 
@@ -176,7 +228,7 @@ def _scan(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
             ], ["_row", "doc_id", "n_words", "spans", "items", "longest"])
 
     return docs.select("_row", "doc_id", "text").mapInArrow(
-        run, "_row long, doc_id long, n_words long, spans array<struct<first_word: long, n_words: long>>, items array<string>,"
+        run, f"_row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, spans array<struct<first_word: long, n_words: long>>, items array<string>,"
              " longest struct<item_id: string, first_word: long, n_words: long>")
 
 
@@ -204,7 +256,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     rows without item_id count for spans but aren't listed. Rows with one item_id are one item.
     """
     limit_batches(docs.sparkSession)
-    docs = docs.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "text")
     if (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) > BLOCK_BYTES:
         docs = Workspace(docs.sparkSession).save(docs, "numbered-documents")  # every pass must see the same numbers
     scans = [_scan(docs, block, window) for block in _blocks(benchmark)]
@@ -234,7 +286,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, least
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_share: float = 0.05) -> DataFrame:
-    """The documents that aren't contaminated, with all their columns. Rows without doc_id stay."""
-    bad = contamination(docs, benchmark, window, least_share).where("contaminated").select(F.col("doc_id").alias("_bad"))
-    bad = Workspace(docs.sparkSession).save(bad.where("_bad is not null"), "contaminated")
-    return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")
+    """The documents that aren't contaminated, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated; rows with null texts stay.
+    """
+    key = F.sha2("text", 256)
+    bad = contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window, least_share).where("contaminated")
+    bad = Workspace(docs.sparkSession).save(bad.select(F.col("doc_id").alias("_bad")).distinct(), "contaminated")
+    return docs.join(bad, key == F.col("_bad"), "left_anti")

@@ -45,7 +45,7 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     items_sha256 is the SHA-256 of the items' ids, sorted as strings and joined with commas.
     """
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=13, least_share=0.05)
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    return found.select(F.col("doc_id").cast("long").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "longest")
 
 

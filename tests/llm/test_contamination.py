@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -71,6 +72,25 @@ def test_rows_with_null_or_repeated_ids_stay_apart(spark, monkeypatch, block_byt
     assert got == sorted((str(i), *brute(text, items)[:3]) for i, text in rows)
 
 
+def test_long_passages_take_linear_time():
+    """A made-up item of 100,000 words inside a document, one of another kind that repeats a few words."""
+    rng = random.Random(5)
+    long = " ".join(f"w{rng.randrange(30_000)}" for _ in range(100_000))
+    runs = "go on and " * 30_000
+    start = time.process_time()
+    counts, spans, items, longest = c.find_passages(["before " + long + " after", "so " + runs, "clean text"], c.BenchmarkIndex([(1, long), (2, runs)], 13))
+    assert time.process_time() - start < 60
+    assert spans == [[(1, 100_000)], [(1, 90_000)], []] and items == [{0}, {1}, set()]
+    assert longest == [(100_000, 0, 1), (90_000, 1, 1), None]
+
+
+def test_dropping_judges_every_row_by_its_text(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, passage), (1, "clean text"), (None, passage), (None, "clean too"), (2, None)]
+    kept = c.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, "clean text"), (None, "clean too"), (2, None)]))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
