@@ -185,10 +185,61 @@ def extend_chains(reads: DataFrame, chains: DataFrame, tiles: DataFrame, contigs
     return hits_exact.unionByName(hits_dp)
 
 
-def dedup_hits(hits: DataFrame) -> DataFrame:
-    """Remove repeated hits of a read at the same place, keeping the higher score."""
-    w = Window.partitionBy("file", "rec_no", "rid", "is_rev", "rb", "re").orderBy(F.desc("score"), "cigar")
-    return hits.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+PLACE = ["file", "rec_no", "rid", "is_rev"]
+
+
+def dedup_hits(hits: DataFrame, overlap: float = 0.95) -> DataFrame:
+    """Remove near-identical hits of a read, keeping the higher score.
+
+    Two hits are near-identical if they share more than `overlap` of the shorter one, both on the read and
+    on the genome. Hits are taken from the best score down, and each goes if one that stays is near-identical.
+    Only hits whose genome spans overlap in a row are compared, so copies elsewhere in the genome cost nothing.
+    """
+    same = Window.partitionBy(*PLACE, "rb", "re", "qb", "qe").orderBy(F.desc("score"), "cigar")
+    hits = hits.withColumn("_r", F.row_number().over(same)).filter("_r = 1").drop("_r")
+    along = Window.partitionBy(*PLACE).orderBy("rb", "re", "qb", "qe")
+    reach = F.max("re").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    hits = hits.withColumn("_starts", F.when(F.col("rb") < reach, 0).otherwise(1))
+    hits = hits.withColumn("_stretch", F.sum("_starts").over(along.rowsBetween(Window.unboundedPreceding, 0))).drop("_starts")
+    rest = [c for c in hits.columns if c not in PLACE and c not in ("_stretch", "score")]
+
+    def shared(a, b, start, end):
+        return F.least(a[end], b[end]) - F.greatest(a[start], b[start]) > overlap * F.least(a[end] - a[start], b[end] - b[start])
+
+    def keep(done, hit):
+        known = F.exists(done, lambda other: shared(other, hit, "rb", "re") & shared(other, hit, "qb", "qe"))
+        return F.when(known, done).otherwise(F.concat(done, F.array(hit)))
+
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("_order"), "score", *rest)))
+    stretches = hits.groupBy(*PLACE, "_stretch").agg(ordered.alias("_hits"))
+    kept = F.when(F.size("_hits") == 1, F.col("_hits")).otherwise(F.aggregate("_hits", F.filter("_hits", lambda _: F.lit(False)), keep))
+    return stretches.select(*PLACE, F.inline(kept)).drop("_order").select([c for c in hits.columns if c != "_stretch"])
+
+
+def patch_hits(reads: DataFrame, hits: DataFrame, tiles: DataFrame, contigs: DataFrame, opts: AlignOptions) -> DataFrame:
+    """Fuse neighbouring hits of a read across a gap that is too long for one chain.
+
+    Neighbours must follow each other on the read and the genome, with diagonals up to two bands apart, and
+    each must score more than the gap between them costs. A run of such hits is aligned once more as a
+    whole; where that scores higher than its parts, it takes their place.
+    """
+    sc = opts.scoring
+    h = (hits.join(reads.select("file", "rec_no", F.length("seq").alias("n")), ["file", "rec_no"])
+         .withColumn("q0", F.when(F.col("is_rev"), F.col("n") - F.col("qe")).otherwise(F.col("qb")))
+         .withColumn("q1", F.col("q0") + F.col("qe") - F.col("qb"))
+         .withColumn("d0", F.col("rb") - F.col("q0")).withColumn("d1", F.col("re") - F.col("q1")))
+    along = Window.partitionBy(*PLACE).orderBy("rb", "re", "q0", "q1")
+    last = {c: F.lag(c).over(along) for c in ("q0", "q1", "re", "d1", "score")}
+    jump = F.abs(F.col("d0") - last["d1"])
+    follows = ((F.col("q0") > last["q0"]) & (F.col("q1") > last["q1"]) & (F.col("re") > last["re"]) & (jump <= 2 * sc.band)
+               & (F.least("score", last["score"]) > sc.gap_open + sc.gap_extend * jump))
+    runs = (h.withColumn("_new", F.when(follows, 0).otherwise(1))
+            .withColumn("chain", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*PLACE, "chain")
+            .agg(F.max_by("d0", "score").alias("diag"), F.min(F.least("d0", "d1")).alias("dmin"), F.max(F.greatest("d0", "d1")).alias("dmax"),
+                 F.first("n").alias("n"), F.count(F.lit(1)).alias("_parts"))
+            .filter("_parts > 1").withColumn("best_len", F.lit(0)))
+    return dedup_hits(hits.unionByName(extend_chains(reads, cut_lineage(runs), tiles, contigs, opts)))
 
 
 def rank_hits(hits: DataFrame, opts: AlignOptions, repeats: DataFrame | None = None) -> DataFrame:
@@ -300,7 +351,8 @@ def align_hits(reads: DataFrame, tiles: DataFrame, opts: AlignOptions = AlignOpt
     index = cut_lineage(index if index is not None else seed_index(tiles, opts))
     seeds, repeats = find_seeds(reads, index, opts)
     chains = filter_chains(chain_seeds(reads, seeds, opts), opts)
-    hits = dedup_hits(extend_chains(reads, chains, tiles, contigs, opts))
+    hits = cut_lineage(dedup_hits(extend_chains(reads, chains, tiles, contigs, opts)))
+    hits = patch_hits(reads, hits, tiles, contigs, opts)
     return reads, cut_lineage(rank_hits(hits, opts, repeats) if ranked else hits)
 
 

@@ -490,11 +490,20 @@ def extend_chains(spark, data_dir):
 
 
 def dedup_hits(spark, data_dir):
-    """Local hits with repeated placements of a read removed."""
+    """Local hits without near-identical ones of the same read."""
     from .align import dedup_hits as dedup
     return dedup(extend_chains(spark, data_dir))
 
 
+def patch_hits(spark, data_dir):
+    """Local hits, with neighbours fused across gaps that are too long for one chain."""
+    from .align import chain_seeds as chain, dedup_hits as dedup, extend_chains as extend, filter_chains as keep, find_seeds, patch_hits as patch
+    inp, opts, tiles, reads, index = _aligner_inputs(spark, data_dir)
+    chains = keep(chain(reads, find_seeds(reads, index, opts)[0], opts), opts)
+    hits = cut_lineage(dedup(extend(reads, chains, tiles, inp.genome.contigs, opts)))
+    return patch(reads, hits, tiles, inp.genome.contigs, opts)
+
+
 def select_reportable(spark, data_dir):
     """Reported rows of the aligner: main and supplementary hits at or above the minimum score,
     and one unmapped row for each read without such a hit."""
