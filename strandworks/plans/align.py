@@ -350,7 +350,7 @@ def align_hits(reads: DataFrame, tiles: DataFrame, opts: AlignOptions = AlignOpt
     reads = cut_lineage(reads.select("file", "rec_no", "name", "seq", "qual", "read_group"))
     index = cut_lineage(index if index is not None else seed_index(tiles, opts))
     seeds, repeats = find_seeds(reads, index, opts)
-    chains = filter_chains(chain_seeds(reads, seeds, opts), opts)
+    chains = cut_lineage(filter_chains(chain_seeds(reads, seeds, opts), opts))
     hits = cut_lineage(dedup_hits(extend_chains(reads, chains, tiles, contigs, opts)))
     hits = patch_hits(reads, hits, tiles, contigs, opts)
     return reads, cut_lineage(rank_hits(hits, opts, repeats) if ranked else hits)

@@ -499,7 +499,7 @@ def patch_hits(spark, data_dir):
     """Local hits, with neighbours fused across gaps that are too long for one chain."""
     from .align import chain_seeds as chain, dedup_hits as dedup, extend_chains as extend, filter_chains as keep, find_seeds, patch_hits as patch
     inp, opts, tiles, reads, index = _aligner_inputs(spark, data_dir)
-    chains = keep(chain(reads, find_seeds(reads, index, opts)[0], opts), opts)
+    chains = cut_lineage(keep(chain(reads, find_seeds(reads, index, opts)[0], opts), opts))
     hits = cut_lineage(dedup(extend(reads, chains, tiles, inp.genome.contigs, opts)))
     return patch(reads, hits, tiles, inp.genome.contigs, opts)
 
