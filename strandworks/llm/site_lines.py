@@ -18,8 +18,13 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(line, r"^\s+|\s+$", "")))
 
 
+def _blank(line: Column) -> Column:
+    """Lines of nothing but white space, such as the carriage return that a blank line of \\r\\n text leaves."""
+    return ~line.rlike(r"\S")
+
+
 def _keys(text: Column) -> Column:
-    written = F.filter(_lines(text), lambda x: F.length(F.trim(x)) > 0)
+    written = F.filter(_lines(text), lambda x: ~_blank(x))
     return F.array_distinct(F.transform(written, _key))
 
 
@@ -54,7 +59,7 @@ def drop_site_lines(pages: DataFrame, site: str = "source", max_share: float = 0
     rows = pages.drop("dropped_lines").select(F.struct("*").alias("row")).join(found, F.col(f"row.{site}") == F.col("_of"), "left")
     text = F.col("row.text")
     rows = rows.select("row", F.when(text.isNotNull() & F.col("keys").isNotNull(), F.array_intersect(_keys(text), "keys")).alias("bad"))
-    kept = F.filter(_lines(text), lambda x: (F.length(F.trim(x)) == 0) | ~F.array_contains("bad", _key(x)))
+    kept = F.filter(_lines(text), lambda x: _blank(x) | ~F.array_contains("bad", _key(x)))
     rows = rows.select("row", F.when(F.size("bad") > 0, kept).alias("kept"))
     return rows.select(
         F.col("row").withField("text", F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(text)).alias("row"),

@@ -33,5 +33,11 @@ def test_drops_what_a_site_repeats(spark):
     assert got[80].text == "one page\nfetched often"
 
 
+def test_blank_lines_of_carriage_return_texts_stay(spark):
+    rows = [("a", f"own {i}\r\n\r\nshare this\r\n\t\r\nend {i}") for i in range(20)]
+    got = drop_site_lines(spark.createDataFrame(rows, "source string, text string"), "source", 0.1, 5).collect()
+    assert sorted(r.text for r in got) == sorted(f"own {i}\r\n\r\n\t\r\nend {i}" for i in range(20))
+
+
 def test_empty_table(spark):
     assert drop_site_lines(spark.createDataFrame([], "source string, text string")).collect() == []
