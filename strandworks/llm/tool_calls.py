@@ -68,32 +68,36 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     A call's json holds its result. The first result for an identifier counts; later ones, and results
     without a call, are rows of their own with an error, like calls that repeat an identifier, have no
-    result or refer to each other in a circle. Null texts are messages without content; rows without
-    conv_id are kept as messages, and their calls link with nothing.
+    result or refer to each other in a circle. Exact copies of a call or a result count as repeats. Null
+    texts are messages without content; rows without conv_id are kept as messages, and their calls
+    link with nothing and have the error "no conversation".
     """
     space = Workspace(messages.sparkSession)
     rows = messages.select("conv_id", "turn", "role", "text").withColumn("m", F.from_json("text", MESSAGE))
     is_call = F.coalesce((F.col("role") == "assistant") & (F.size("m.tool_calls") > 0), F.lit(False))
     is_result = F.coalesce((F.col("role") == "tool") & F.col("m.tool_call_id").isNotNull(), F.lit(False))
     calls = rows.where(is_call).select("conv_id", "turn", F.posexplode("m.tool_calls").alias("place", "c")).select("conv_id", "turn", "place", "c.*")
-    calls = space.save(calls, "calls")
-    results = space.save(rows.where(is_result).select("conv_id", "turn", F.col("m.tool_call_id").alias("id"), F.col("m.content").alias("result")), "results")
+    # Numbers tell exact copies of a row apart. They hold from here on, as the rows are written with them.
+    number = F.monotonically_increasing_id().alias("number")
+    calls = space.save(calls.select("*", number), "calls")
+    results = space.save(rows.where(is_result).select("conv_id", "turn", F.col("m.tool_call_id").alias("id"), F.col("m.content").alias("result"), number), "results")
 
     key = ["conv_id", "id"]
-    firsts = calls.groupBy(*key).agg(F.min(F.struct("turn", "place")).alias("first_call"))
-    answers = results.groupBy(*key).agg(F.min(F.struct("turn", "result")).alias("answer"))
+    firsts = calls.groupBy(*key).agg(F.min(F.struct("turn", "place", "number")).alias("first_call"))
+    answers = results.groupBy(*key).agg(F.min(F.struct("turn", "result", "number")).alias("answer"))
     schemas = tools.groupBy("tool").agg(F.collect_list(F.struct("name", "type", F.coalesce("required", F.lit(False)).alias("required"))).alias("parameters"))
     linked = (calls.join(firsts.hint("shuffle_hash"), key, "left").join(answers.hint("shuffle_hash"), key, "left").join(call_levels(calls), key, "left")
               .join(schemas.withColumnRenamed("tool", "name"), "name", "left").withColumn("given", F.from_json("arguments", "map<string, variant>")))
-    first = F.coalesce(F.col("first_call") == F.struct("turn", "place"), F.lit(False))
+    first = F.coalesce(F.col("first_call.number") == F.col("number"), F.lit(False))
     problem = lambda wrong, text: F.when(wrong, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
-    errors = F.concat(problem(F.col("id").isNull(), "no identifier"), problem(F.col("id").isNotNull() & ~first, "repeated identifier"), problem(F.col("answer").isNull(), "no result"),
-                      problem(F.col("id").isNotNull() & F.col("level").isNull(), "circular reference"), _errors(F.col("parameters"), F.col("given")))
+    errors = F.concat(problem(F.col("id").isNull(), "no identifier"), problem(F.col("conv_id").isNull(), "no conversation"),
+                      problem(F.col("first_call").isNotNull() & ~first, "repeated identifier"), problem(F.col("answer").isNull(), "no result"),
+                      problem(F.col("first_call").isNotNull() & F.col("level").isNull(), "circular reference"), _errors(F.col("parameters"), F.col("given")))
     answer = F.when(first, F.col("answer.result"))
     out_calls = linked.select("conv_id", "turn", F.coalesce("level", F.lit(1 << 30)).alias("level"), "place", F.col("id").alias("call_id"),
                               F.to_json(F.struct(_json(F.col("arguments")).alias("arguments"), "id", "name", _json(answer).alias("result"))).alias("json"), errors.alias("errors"))
     used = results.join(answers.hint("shuffle_hash"), key, "left").join(firsts.hint("shuffle_hash"), key, "left")
-    spare = used.where(F.col("first_call").isNull() | ~F.coalesce(F.struct("turn", "result").eqNullSafe(F.col("answer")), F.lit(False)))
+    spare = used.where(F.col("first_call").isNull() | ~F.col("number").eqNullSafe(F.col("answer.number")))
     out_results = spare.select("conv_id", "turn", F.lit(0).alias("level"), F.lit(0).alias("place"), F.col("id").alias("call_id"),
                                F.to_json(F.struct(_json(F.col("result")).alias("content"), F.lit("tool").alias("role"), F.col("id").alias("tool_call_id"))).alias("json"),
                                F.array(F.when(F.col("first_call").isNull(), "no call").otherwise("repeated result")).alias("errors"))

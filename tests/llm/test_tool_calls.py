@@ -36,6 +36,18 @@ def test_conversation(spark):
     assert by[7, None].json == '{"role":"assistant"}'
 
 
+def test_copies_and_calls_without_conversation(spark):
+    """A made-up call and its result, each stored twice, and the call once more without conv_id."""
+    asks = json.dumps({"tool_calls": [call("a", "find", {"query": "q"})]})
+    rows = [(1, 0, "assistant", asks)] * 2 + [(1, 1, "tool", '{"tool_call_id": "a", "content": "5"}')] * 2 + [(None, 0, "assistant", asks)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = format_chats(df, spark.createDataFrame(TOOLS, "tool string, name string, type string, required boolean")).collect()
+    calls = [r for r in out if r.call_id]
+    assert sorted(r.errors for r in calls if r.conv_id and r.turn == 0) == [[], ["repeated identifier"]]
+    assert [r.errors for r in calls if r.turn == 1] == [["repeated result"]]
+    assert [r.errors for r in calls if r.conv_id is None] == [["no conversation", "no result"]]
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     tools = spark.createDataFrame([], "tool string, name string, type string, required boolean")
