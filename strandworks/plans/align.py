@@ -245,7 +245,7 @@ def patch_hits(reads: DataFrame, hits: DataFrame, tiles: DataFrame, contigs: Dat
 def rank_hits(hits: DataFrame, opts: AlignOptions, repeats: DataFrame | None = None) -> DataFrame:
     """Primary, secondary and supplementary labels, runner-up scores and MAPQ.
 
-    repeats holds frac_rep, the share of a read in frequent seeds, which lowers MAPQ.
+    repeats holds frac_rep, the share of a read in frequent seeds, which lowers MAPQ; it is returned, too.
 
     MAPQ follows the local aligner: from the gap between the hit's score and
     its best rival (at least k), scaled by identity and span, less a term for
@@ -263,9 +263,11 @@ def rank_hits(hits: DataFrame, opts: AlignOptions, repeats: DataFrame | None = N
     q = rnd(6.02 * (F.col("score") - s) / a * t * t) - rnd(4.343 * F.log(F.coalesce(F.col("sub_n"), F.lit(0)) + 1))
     mapq = F.when(s >= F.col("score"), F.lit(0)).otherwise(F.least(F.greatest(q, F.lit(0)), F.lit(60)))
     if repeats is not None:
-        ranked = ranked.join(repeats.select("file", "rec_no", "frac_rep"), ["file", "rec_no"], "left")
-        mapq = F.floor(mapq * (1 - F.coalesce("frac_rep", F.lit(0.0))) + 0.499)
-    ranked = ranked.withColumn("mapq", F.when(F.col("is_primary"), mapq).otherwise(F.lit(0)).cast("int")).drop("frac_rep")
+        ranked = ranked.join(repeats.select("file", "rec_no", "frac_rep"), ["file", "rec_no"], "left").fillna(0.0, ["frac_rep"])
+        mapq = F.floor(mapq * (1 - F.col("frac_rep")) + 0.499)
+    else:
+        ranked = ranked.withColumn("frac_rep", F.lit(0.0))
+    ranked = ranked.withColumn("mapq", F.when(F.col("is_primary"), mapq).otherwise(F.lit(0)).cast("int"))
     main = Window.partitionBy("file", "rec_no")
     first_primary = F.min(F.when(F.col("is_primary"), F.col("rank"))).over(main)
     return (ranked.withColumn("_main", first_primary)

@@ -451,7 +451,9 @@ def align_paired_reads(spark, data_dir):
     units = paired_units(R.pair_mate_files(inp.reads, inp.run_sheet)[0],
                          R.classify_interleaved(inp.reads, inp.run_sheet), inp.run_sheet)
     units = cut_lineage(units)
-    reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
+    # Reads of these files without a mate are aligned alone.
+    files = inp.run_sheet.filter("layout in ('paired', 'interleaved')").select("file")
+    reads = _kept_reads(inp).join(F.broadcast(files), "file", "left_semi")
     return align_pairs(reads, units, cut_lineage(inp.genome.tiles), inp.genome.contigs)
 
 
@@ -529,7 +531,7 @@ def pair_hits(spark, data_dir):
     reads = _kept_reads(inp).join(units.select("file", "rec_no"), ["file", "rec_no"], "left_semi")
     reads, ranked = align_hits(reads, cut_lineage(inp.genome.tiles), opts, contigs=inp.genome.contigs)
     h = cut_lineage(_hits_with_units(ranked, units, reads, opts))
-    return best_pairs(h, _insert_stats(h), opts)
+    return best_pairs(h, cut_lineage(_insert_stats(h)), opts)
 
 
 # Allele typing ---------------------------------------------------------------
@@ -696,7 +698,7 @@ def rescue_mates(spark, data_dir):
     tiles = cut_lineage(inp.genome.tiles)
     reads, ranked = align_hits(reads, tiles, opts, contigs=inp.genome.contigs)
     h = cut_lineage(_hits_with_units(ranked, units, reads, opts))
-    return rescue(h, reads, units, _insert_stats(h), tiles, inp.genome.contigs, opts)
+    return rescue(h, reads, units, cut_lineage(_insert_stats(h)), tiles, inp.genome.contigs, opts)
 
 
 def read_match_lengths(spark, data_dir):
