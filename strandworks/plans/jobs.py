@@ -648,22 +648,21 @@ def remap_and_finish(spark, data_dir):
     """Remap earlier alignments: restore reads, trim adapters, align as pairs, mark duplicates, sort.
 
     Reads come from the primary rows of the folder's SAM records (original
-    strand restored); mates are paired by name. The result is the sorted
-    alignment table with duplicate flags and a coordinate rank.
+    strand restored); mates are paired by name, and reads that aren't mates are
+    aligned alone. A read loses the adapter that the run sheet names for its read
+    group. The result is the sorted alignment table with duplicate flags and a
+    coordinate rank.
     """
     from ..sources.sam import load_sam_records
     from .pairs import align_pairs
     inp = Inputs(spark, data_dir)
-    restored = A.alignments_to_reads(inp.sam).filter(F.col("mate") > 0)
-    # The short-read adapter of the run sheet (one scalar from a small table).
-    adapter = inp.run_sheet.filter(F.col("adapter").isNotNull()).agg(F.min("adapter")).first()[0]
-    reads = restored.select(F.lit("sam").alias("file"), F.xxhash64("qname", "mate").alias("rec_no"),
-                            F.col("qname").alias("name"), F.regexp_replace(F.upper("seq"), "[^ACGT]", "N").alias("seq"),
-                            "qual", "read_group", "mate", "qname", F.lit(adapter).cast("string").alias("adapter"))
-    trimmed = R.trim_adapters(reads).join(reads.select("file", "rec_no", "name", "read_group", "mate", "qname"),
-                                          ["file", "rec_no"])
-    units = trimmed.select("file", "rec_no", F.lit("sam").alias("unit_file"),
-                           F.xxhash64("qname").alias("unit_rec"), F.col("mate").cast("int"))
+    adapters = inp.run_sheet.groupBy("read_group").agg(F.min("adapter").alias("adapter"))
+    reads = (A.alignments_to_reads(inp.sam).join(F.broadcast(adapters), "read_group", "left")
+             .select(F.lit("sam").alias("file"), F.monotonically_increasing_id().alias("rec_no"), F.col("qname").alias("name"),
+                     F.regexp_replace(F.upper("seq"), "[^ACGT]", "N").alias("seq"), "qual", "read_group", "mate", "adapter"))
+    reads = cut_lineage(reads)  # the numbers hold from here on
+    trimmed = R.trim_adapters(reads).join(reads.select("file", "rec_no", "name", "read_group"), ["file", "rec_no"])
+    units = reads.filter("mate > 0").select("file", "rec_no", F.col("name").alias("unit_file"), F.lit(0).alias("unit_rec"), F.col("mate").cast("int"))
     rows = align_pairs(trimmed.select("file", "rec_no", "name", "seq", "qual", "read_group"), cut_lineage(units),
                        cut_lineage(inp.genome.tiles), inp.genome.contigs)
     typed = cut_lineage(load_sam_records(rows.drop("rec_no", "role")))
