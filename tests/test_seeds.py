@@ -107,3 +107,16 @@ def test_read_match_lengths_equal_brute_force(spark):
                 cover[j] = max(cover[j], m[i])
         want.update(min(v, 255) for v in cover)
     assert got == dict(want)
+
+
+def test_index_of_a_compact_genome_is_not_broadcast(spark, tmp_path, capsys):
+    """Tiles that compress well make a small file and many k-mers; only their measured size may lead to a broadcast."""
+    from strandworks.operators.seeds import build_seed_index, exact_matches
+    from strandworks.session import broadcast_by_measured_size
+    own = spark.newSession()
+    own.createDataFrame([(0, i, i * 10_000, "ACGTTGCAAC" * 1_000) for i in range(20)], "rid int, tile int, start long, seq string").write.parquet(str(tmp_path / "tiles"))
+    broadcast_by_measured_size(own)
+    reads = own.createDataFrame([("a", 1, "ACGTTGCAAC" * 5)], "file string, rec_no long, seq string")
+    exact_matches(reads, build_seed_index(own.read.parquet(str(tmp_path / "tiles")))[0]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
