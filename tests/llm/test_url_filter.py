@@ -54,3 +54,10 @@ def test_held_out_urls(spark):
     open_ = [(got[i].verdict == "allow") == kind for i, _, kind in rows if got[i].rule is None]
     assert len(open_) > 500 and sum(open_) / len(open_) > 0.98
     assert u.filter_urls(df.where(F.lit(False)), RULES).collect() == []
+
+
+def test_tables_of_grams_are_not_broadcast(spark, capsys):
+    grams = spark.createDataFrame([("\x02ab", 1, 0), ("abc", 1, 1), ("bcd", 0, 2)], "gram string, a int, b int")
+    lower = u._level(grams, 0, None, 2)
+    u._level(grams, 1, lower, 2).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
