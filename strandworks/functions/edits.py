@@ -14,6 +14,11 @@ from .dp import encode
 FAR = 1 << 20
 
 
+def _padded(texts: list[str], width: int) -> np.ndarray:
+    """(texts, width): codes of the letters, 4 after a text's end."""
+    return encode("".join(text.ljust(width, "N") for text in texts)).reshape(len(texts), width)
+
+
 def end_distances(reads: list[str], texts: list[str]) -> np.ndarray:
     """(pairs, longest text + 1): least edits of the whole read against a stretch that ends at each place of the text.
 
@@ -22,39 +27,36 @@ def end_distances(reads: list[str], texts: list[str]) -> np.ndarray:
     n = np.array([len(r) for r in reads])
     size, blocks = len(reads), max(1, -(-int(n.max()) // 64))
     width = max(map(len, texts))
-    letters = np.full((width, size), 4, np.int64)
-    for i, text in enumerate(texts):
-        letters[:len(text), i] = encode(text)
+    letters = _padded(texts, width).T.astype(np.int64) * size + np.arange(size)  # places in `equal`
+    codes = _padded(reads, blocks * 64)
     equal = np.zeros((blocks, 5, size), np.uint64)
-    codes = np.full((size, blocks * 64), 4, np.int8)
-    for i, read in enumerate(reads):
-        codes[i, :len(read)] = encode(read)
-    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
-    for b in range(blocks):
-        for letter in range(4):
-            equal[b, letter] = ((codes[:, b * 64:b * 64 + 64] == letter) * bits).sum(axis=1, dtype=np.uint64)
+    for letter in range(4):
+        equal[:, letter] = np.packbits(codes == letter, axis=1, bitorder="little").view("<u8").T
+    equal = equal.reshape(blocks, 5 * size)
     last = np.zeros((blocks, size), np.uint64)
-    last[(n - 1) // 64, np.arange(size)] = bits[(n - 1) % 64]
+    last[(n - 1) // 64, np.arange(size)] = np.uint64(1) << ((n - 1) % 64).astype(np.uint64)
+    ending = last.any(axis=1)
     more, less = np.full((blocks, size), ~np.uint64(0)), np.zeros((blocks, size), np.uint64)
-    one, top, rows = np.uint64(1), np.uint64(63), np.arange(size)
+    one, top = np.uint64(1), np.uint64(63)
     score = n.astype(np.int32)
-    out = np.full((size, width + 1), FAR, np.int32)
-    out[:, 0] = score
+    out = np.empty((width + 1, size), np.int32)
+    out[0] = score
     for at in range(width):
         up = down = np.zeros(size, np.uint64)
         for b in range(blocks):
-            same, pv, mv = equal[b, letters[at], rows], more[b], less[b]
+            same, pv, mv = equal[b].take(letters[at]), more[b], less[b]
             xv = same | mv
             same = same | down
             xh = (((same & pv) + pv) ^ pv) | same
             ph, mh = mv | ~(xh | pv), pv & xh
-            score = score + ((ph & last[b]) != 0) - ((mh & last[b]) != 0)
+            if ending[b]:
+                score = score + ((ph & last[b]) != 0) - ((mh & last[b]) != 0)
             ph_out, mh_out = ph >> top, mh >> top
             ph, mh = (ph << one) | up, (mh << one) | down
             more[b], less[b] = mh | ~(xv | ph), ph & xv
             up, down = ph_out, mh_out
-        out[:, at + 1] = score
-    return out
+        out[at + 1] = score
+    return out.T
 
 
 def placements(read: str, text: str, distances: np.ndarray, budget: int) -> list[tuple[int, int, bool]]:
@@ -64,29 +66,37 @@ def placements(read: str, text: str, distances: np.ndarray, budget: int) -> list
     the first one.
     """
     ends = np.flatnonzero(distances[:len(text) + 1] <= budget)
-    if not len(ends):
-        return []
-    own, around = encode(read), encode(text)
+    costs = dict(zip(ends.tolist(), distances[ends].tolist()))
+
+    def plain(end: int) -> bool:
+        return end >= len(read) and len(_differing(read, text, end - len(read))) == costs[end]
+
     found = []
-    for end in ends.tolist():
-        ref = around[end - len(own):end] if end >= len(own) else around[:0]
-        plain = len(ref) == len(own) and int(((ref != own) | (own > 3)).sum()) == distances[end]
-        found.append((end, int(distances[end]), not plain))
-    keep = []
-    for end, edits, gapped in found:
-        near = [f for f in found if f[0] != end and abs(f[0] - end) <= budget]
-        if any(e < edits for _, e, _ in near) or gapped and any(e == edits and (not g or at < end) for at, e, g in near):
+    for end, edits in costs.items():
+        near = [(at, e) for at, e in costs.items() if e <= edits and at != end and abs(at - end) <= budget]
+        if any(e < edits for _, e in near):
             continue
-        keep.append((end, edits, gapped))
-    return keep
+        gapped = not plain(end)
+        if not gapped or not any(at < end or plain(at) for at, _ in near):
+            found.append((end, edits, gapped))
+    return found
+
+
+def _differing(read: str, text: str, start: int) -> list[int]:
+    """Places of the read whose letters differ from the text from `start` on, or aren't A, C, G or T."""
+    return [i for i, (own, other) in enumerate(zip(read, text[start:start + len(read)])) if own != other or own not in "ACGT"]
 
 
 def describe(read: str, text: str, end: int, edits: int, gapped: bool) -> tuple[int, str, str, int, int]:
     """(start, CIGAR, MD, mismatches, gaps) of a read that fits the text up to `end` with so many edits."""
     if not gapped:
-        start, ops = end - len(read), "M" * len(read)
-    else:
-        start, ops = _path(read, text, end, edits)
+        start, md, before = end - len(read), "", 0
+        differing = _differing(read, text, start)
+        for q in differing:
+            md += f"{q - before}{text[start + q]}"
+            before = q + 1
+        return start, f"{len(read)}M", f"{md}{len(read) - before}", len(differing), 0
+    start, ops = _path(read, text, end, edits)
     cigar, md, same, at, q, mismatches, before = [], "", 0, start, 0, 0, ""
     for op in ops:
         if op == before:

@@ -8,6 +8,7 @@ whole read.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,9 @@ def _search(batches):
         for at in range(0, len(rows), PAIRS):
             part = rows.iloc[at:at + PAIRS]
             distances = end_distances(part["oread"].tolist(), part["ref"].tolist())
-            for row, own in zip(part.itertuples(index=False), distances):
+            within = np.arange(distances.shape[1]) <= part["ref"].str.len().to_numpy()[:, None]
+            fits = (within & (distances <= part["d"].to_numpy()[:, None])).any(axis=1)  # few pairs do
+            for row, own in zip(part[fits].itertuples(index=False), distances[fits]):
                 for end, edits, gapped in placements(row.oread, row.ref, own, row.d):
                     if (row.ws + end - row.n) // BIN != row.bin:
                         continue  # a neighbouring bin has it
@@ -87,7 +90,7 @@ def search_bins(reads: DataFrame, bins: DataFrame, tiles: DataFrame, contigs: Da
     slots = task_slots(reads.sparkSession)
     bins = cut_lineage(bins.repartition(slots, "file", "rec_no", "rid", "bin"))
     lengths = contigs.select(F.col("rid").cast("int").alias("rid"), F.col("len").alias("_len"))
-    bins = (bins.join(lengths, "rid").withColumn("ws", F.greatest(F.lit(0), F.col("bin") * BIN - 3 * F.col("d")))
+    bins = (bins.join(F.broadcast(lengths), "rid").withColumn("ws", F.greatest(F.lit(0), F.col("bin") * BIN - 3 * F.col("d")))
             .withColumn("we", F.least("_len", (F.col("bin") + 1) * BIN + F.col("n") + F.col("d"))))
     texts = fetch_windows(bins.select("rid", "ws", "we").distinct(), tiles, start_col="ws", end_col="we", out_col="ref")
     pairs = (bins.join(texts, ["rid", "ws", "we"]).join(reads.select("file", "rec_no", "seq"), ["file", "rec_no"])

@@ -29,7 +29,7 @@ MAX_INSERT = 500
 def bounded_hits(reads: DataFrame, tiles: DataFrame, contigs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(reads, hits), both checkpointed: all places of each read within its budget. Reads under MIN_SEED bases have none."""
     reads = cut_lineage(reads.select(*READ, "name", "seq", "qual", "read_group"))
-    budget = F.broadcast(budget_table(reads))
+    budget = F.broadcast(cut_lineage(budget_table(reads)))
     long_enough = reads.filter(F.length("seq") >= MIN_SEED).withColumn("n", F.length("seq")).join(budget, "n").drop("n")
     return reads, cut_lineage(bounded_search(long_enough, tiles, contigs))
 

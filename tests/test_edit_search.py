@@ -2,7 +2,10 @@
 
 import random
 
+import pandas as pd
+
 from strandworks.functions import edits
+from strandworks.operators import edit_search
 from strandworks.operators.edit_search import bounded_search
 
 COMPLEMENT = str.maketrans("ACGTN", "TGCAN")
@@ -92,3 +95,15 @@ def test_every_place_within_the_budget(spark):
             nm += n if c != "M" else sum(a != b for a, b in zip(own[q:q + n], text[at:at + n]))
             q, at = q + n * (c != "D"), at + n * (c != "I")
         assert (q, at, nm) == (len(own), r.re, r.nm)
+
+
+def test_only_pairs_that_fit_are_looked_at_one_by_one(monkeypatch):
+    rng, looked = random.Random(4), []
+    places = edit_search.placements
+    monkeypatch.setattr(edit_search, "placements", lambda *pair: looked.append(pair) or places(*pair))
+    refs = ["".join(rng.choice("ACGT") for _ in range(150)) for _ in range(40)]
+    reads = [refs[0][9:110], *("".join(rng.choice("ACGT") for _ in range(101)) for _ in refs[1:])]
+    rows = [("f", i, 101, 5, 0, False, 0, 0, ref, read) for i, (read, ref) in enumerate(zip(reads, refs))]
+    pairs = pd.DataFrame(rows, columns=["file", "rec_no", "n", "d", "rid", "is_rev", "bin", "ws", "ref", "oread"])
+    found = pd.concat(edit_search._search([pairs]))
+    assert found[["rec_no", "rb", "re", "nm"]].values.tolist() == [[0, 9, 110, 0]] and len(looked) == 1
