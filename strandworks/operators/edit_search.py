@@ -17,7 +17,7 @@ from ..functions.edits import describe, end_distances, placements
 from ..functions.seq import is_acgt, kmer_code, kmer_code_rc, revcomp
 from ..session import cut_lineage, task_slots
 from .genome import fetch_windows
-from .seeds import genome_kmers
+from .seeds import genome_kmers_of_sizes
 
 BIN = 64
 #: Pairs of a read and a stretch that are searched together.
@@ -42,12 +42,10 @@ def read_pieces(reads: DataFrame) -> DataFrame:
 
 def candidate_bins(pieces: DataFrame, tiles: DataFrame) -> DataFrame:
     """Bins of genome places at which a read with an unchanged piece may start: file, rec_no, n, d, rid, is_rev, bin."""
-    found = None
-    for (k,) in sorted(pieces.select("k").distinct().collect()):  # at most 16 sizes
-        own = pieces.filter(F.col("k") == k).join(genome_kmers(tiles, k, with_neighbours=False), "kmer")
-        found = own if found is None else found.unionByName(own)
-    if found is None:
+    sizes = sorted(k for (k,) in pieces.select("k").distinct().collect())  # at most 16
+    if not sizes:
         return pieces.select("file", "rec_no", "n", "d", F.lit(0).alias("rid"), F.lit(False).alias("is_rev"), F.lit(0).cast("long").alias("bin")).limit(0)
+    found = pieces.join(genome_kmers_of_sizes(tiles, sizes), ["k", "kmer"])
     is_rev = F.col("r_flipped") != F.col("flipped")
     start = F.col("pos") - F.when(is_rev, F.col("n") - F.col("q") - F.col("k")).otherwise(F.col("q"))
     bins = F.array_distinct(F.array(*(F.floor((start + side * F.col("d")) / BIN) for side in (-1, 1))))

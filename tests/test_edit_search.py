@@ -107,3 +107,14 @@ def test_only_pairs_that_fit_are_looked_at_one_by_one(monkeypatch):
     pairs = pd.DataFrame(rows, columns=["file", "rec_no", "n", "d", "rid", "is_rev", "bin", "ws", "ref", "oread"])
     found = pd.concat(edit_search._search([pairs]))
     assert found[["rec_no", "rb", "re", "nm"]].values.tolist() == [[0, 9, 110, 0]] and len(looked) == 1
+
+
+def test_pieces_of_all_sizes_need_one_pass_over_the_genome(spark, capsys):
+    rng = random.Random(12)
+    genome = "".join(rng.choice("ACGT") for _ in range(300))
+    tiles = spark.createDataFrame([(0, 0, 0, genome)], "rid int, tile long, start long, seq string")
+    reads = spark.createDataFrame([("f", n, genome[20:20 + n], 2, n) for n in (30, 40, 50, 60, 70)], "file string, rec_no long, seq string, d int, n int")
+    bins = edit_search.candidate_bins(edit_search.read_pieces(reads), tiles)
+    bins.explain()
+    assert capsys.readouterr().out.count("MapInPandas") == 1
+    assert {(b.rec_no, b.bin) for b in bins.collect()} == {(n, 0) for n in (30, 40, 50, 60, 70)}
