@@ -109,6 +109,15 @@ def test_read_match_lengths_equal_brute_force(spark):
     assert got == dict(want)
 
 
+def test_match_lengths_need_one_pass_for_all_short_sizes(spark, capsys):
+    from strandworks.operators.seeds import read_match_lengths
+    tiles = spark.createDataFrame([(0, 0, 0, "ACGTTGCAAC" * 9)], "rid int, tile int, start long, seq string")
+    reads = spark.createDataFrame([("a", 1, "ACGTTGCAAC")], "file string, rec_no long, seq string")
+    read_match_lengths(reads, tiles).explain()
+    # Two for the long matches, two for all shorter ones, one for the histogram.
+    assert capsys.readouterr().out.count("MapInPandas") == 5
+
+
 def test_index_of_a_compact_genome_is_not_broadcast(spark, tmp_path, capsys):
     """Tiles that compress well make a small file and many k-mers; only their measured size may lead to a broadcast."""
     from strandworks.operators.seeds import build_seed_index, exact_matches
