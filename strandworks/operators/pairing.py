@@ -34,17 +34,19 @@ def paired_rows(records: DataFrame, drop_unmapped: bool) -> DataFrame:
     r = distinct_rows(records).filter(is_primary_row())
     if drop_unmapped:
         r = r.filter(lacks_flag("flag", UNMAPPED))
-    counts = r.groupBy("qname").agg(F.count(F.when(has_flag("flag", FIRST), 1)).alias("n1"),
-                                    F.count(F.when(has_flag("flag", SECOND), 1)).alias("n2"))
-    ok = counts.filter((F.col("n1") == 1) & (F.col("n2") == 1)).select("qname")
+    r = r.filter(has_flag("flag", FIRST) | has_flag("flag", SECOND)).filter("qname is not null")
 
-    def side(bit, i):
-        return r.filter(has_flag("flag", bit)).select(
-            "qname", F.col("flag").alias(f"flag{i}"), F.col("rname").alias(f"rname{i}"),
+    def side(i):
+        return F.struct(
+            F.col("flag").alias(f"flag{i}"), F.col("rname").alias(f"rname{i}"),
             F.col("pos").alias(f"pos{i}"), F.col("cigar").alias(f"cigar{i}"), F.col("mapq").alias(f"mapq{i}"),
             F.col("as_score").alias(f"as{i}"), F.col("tags").getItem("XS").try_cast("int").alias(f"xs{i}"),
             F.col("tags").getItem("RG").alias(f"rg{i}"))
-    return side(FIRST, 1).join(ok, "qname").join(side(SECOND, 2), "qname")
+    # One row of each kind is kept while they are counted, so a name with many rows holds no list.
+    mates = r.groupBy("qname").agg(*(f for bit, i in ((FIRST, 1), (SECOND, 2)) for f in (
+        F.count(F.when(has_flag("flag", bit), 1)).alias(f"n{i}"),
+        F.first(F.when(has_flag("flag", bit), side(i)), ignorenulls=True).alias(f"m{i}"))))
+    return mates.filter((F.col("n1") == 1) & (F.col("n2") == 1)).select("qname", "m1.*", "m2.*")
 
 
 def with_orientation(p: DataFrame) -> DataFrame:
