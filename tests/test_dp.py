@@ -116,3 +116,20 @@ def test_ungapped_shortcut_agrees_with_dp():
         F[b, :len(refs[b])] = D.encode(refs[b])
     full = D._dp_align(R, lens, F, np.array(offs), np.array(starts), sc)
     assert fast == full
+
+
+def test_matrices_of_a_large_batch_stay_small():
+    """Memory follows the band, not the number of candidates, and their company doesn't change a result."""
+    import tracemalloc
+
+    rnd, g = random.Random(3), _genome(4000)
+    places = [rnd.randrange(200, 3500) for _ in range(1500)]
+    reads = [g[p:p + 60] + rnd.choice(["", "GA"]) + g[p + 60 + rnd.choice([0, 2]):p + 150] for p in places]
+    refs, starts = [g[p - 100:p + 260] for p in places], [p - 100 for p in places]
+    tracemalloc.start()
+    together = align_batch(reads, refs, [100] * len(reads), starts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 75e6
+    for b in range(0, len(reads), 150):
+        assert [together[b]] == align_batch([reads[b]], [refs[b]], [100], [starts[b]])
